@@ -153,6 +153,25 @@ def load_statuses(dim_status: DataFrame, staging: DataFrame) -> DataFrame:
     return dim_status.select("status_pk", "status").unionByName(added.select("status_pk", "status"))
 
 
+def load_statuses_by_day(dim_status: DataFrame, staging: DataFrame, day_col: str = "load_date") -> DataFrame:
+    """The status list after loading the staged lines of one or more days.
+
+    A new status gets its key on the first day it is staged, in (day, status)
+    order, exactly as loading the days one after another would; ``loaded_on``
+    records that day (NULL for stored rows).
+    """
+    staged = (staging.where(F.col("status").isNotNull())
+              .select(F.col(day_col).alias("_day"), F.rtrim("status").alias("status")))
+    first = staged.groupBy("status").agg(F.min("_day").alias("loaded_on"))
+    known = dim_status.where(F.col("status").isNotNull()).select(F.rtrim("status").alias("status"))
+    new = first.join(known, "status", "left_anti")
+    added = assign_keys(new, ["loaded_on", "status"], "status_pk", max_value(dim_status, "status_pk"))
+    stored = dim_status.select("status_pk", "status",
+                               (F.col("loaded_on") if "loaded_on" in dim_status.columns
+                                else F.lit(None).cast("date")).alias("loaded_on"))
+    return stored.unionByName(added.select("status_pk", "status", "loaded_on"))
+
+
 def new_statuses_not_in(staging: DataFrame, dim_status: DataFrame) -> DataFrame:
     """Staged statuses ``NOT IN`` the dimension under three-valued logic: one
     NULL stored status makes the answer empty (planned as a null-aware anti

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from starhouse.session import checkpoint_dir
 
@@ -31,9 +30,9 @@ def assign_keys(df: DataFrame, order_by: list, key: str, offset=0) -> DataFrame:
     The result is repeatable and gap-free whatever the input partitioning:
     rows are range-partitioned on the order, sorted within each partition and
     written to the checkpoint folder (range bounds are sampled, so the
-    partitioning is fixed once).  Each partition's row count (one small row
-    per partition) gives the offset of its first row; no step moves all rows
-    into one task.  ``order_by`` must order the rows totally; ascending,
+    partitioning is fixed once).  Each partition's row count (one row per
+    partition, collected) gives the offset of its first row; no step moves
+    table rows into one task or to the driver.  ``order_by`` must order the rows totally; ascending,
     NULLs first, text in code point order.
     """
     checkpoint_dir(df.sparkSession)
@@ -43,14 +42,18 @@ def assign_keys(df: DataFrame, order_by: list, key: str, offset=0) -> DataFrame:
                 .withColumn("_part", F.spark_partition_id())
                 .withColumn("_seq", F.monotonically_increasing_id())
                 .checkpoint(eager=True))
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"),
-                                        F.min("_seq").alias("_first_seq"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
-    sizes = sizes.withColumn("_base", F.lit(int(offset)).cast("long"))
-    keyed = ranged.join(F.broadcast(sizes.select("_part", "_before", "_first_seq", "_base")), "_part")
-    value = F.col("_base") + F.col("_before") + (F.col("_seq") - F.col("_first_seq")) + 1
-    return keyed.withColumn(key, value.cast("long")).drop("_part", "_seq", "_before", "_first_seq", "_base")
+    # one row per partition: the prefix sums are computed on the driver
+    counts = sorted((r["_part"], r["_rows"], r["_first_seq"]) for r in
+                    ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"),
+                                                F.min("_seq").alias("_first_seq")).collect())
+    offsets, before = [], int(offset)
+    for part, rows, first_seq in counts:
+        offsets.append((part, before, first_seq))
+        before += rows
+    sizes = ranged.sparkSession.createDataFrame(offsets, "_part int, _base long, _first_seq long")
+    keyed = ranged.join(F.broadcast(sizes), "_part")
+    value = F.col("_base") + (F.col("_seq") - F.col("_first_seq")) + 1
+    return keyed.withColumn(key, value.cast("long")).drop("_part", "_seq", "_first_seq", "_base")
 
 
 def max_value(df: DataFrame, column: str) -> int:
