@@ -1,0 +1,20 @@
+"""Every job that has a reference SQL statement returns the same rows as it."""
+
+import pytest
+
+from starhouse.plans import reports, warehouse
+from starhouse.plans.sql import reference_sql
+from tests.conftest import assert_same_rows, tables
+
+SQL = reference_sql()
+
+
+def job(name):
+    return getattr(reports, name, None) or getattr(warehouse, name)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_job_matches_reference_sql(spark, name, scale):
+    d = tables(scale)
+    assert_same_rows(job(name)(spark, d), SQL[name], d)
