@@ -40,8 +40,9 @@ def convert(raw: Column, column: str) -> tuple[Column, Column]:
     is_null_token = raw == NULL_TOKEN
     if column in TEXT_WIDTHS:
         trimmed = F.rtrim(raw)
-        value = F.when(~is_null_token, trimmed)
-        ok = raw.isNotNull() & (is_null_token | (F.octet_length(trimmed) <= TEXT_WIDTHS[column]))
+        fits = F.octet_length(trimmed) <= TEXT_WIDTHS[column]
+        value = F.when(~is_null_token & fits, trimmed)
+        ok = raw.isNotNull() & (is_null_token | fits)
         return value, ok
     empty = is_null_token | (raw == "")
     if column in DATE_COLUMNS:
