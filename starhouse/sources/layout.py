@@ -23,8 +23,8 @@ def distribute(df: DataFrame, key: str, partitions: int | None = None) -> DataFr
     total = df.count()
     share = max(1, int(total / n * HOT_KEY_FACTOR))
     hot = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > share)
-           .select(key, F.ceil(F.col("_rows") / share).cast("int").alias("_spread")))
-    salted = df.join(F.broadcast(hot), df[key].eqNullSafe(hot[key]), "left").drop(hot[key])
+           .select(F.col(key).alias("_hot_key"), F.ceil(F.col("_rows") / share).cast("int").alias("_spread")))
+    salted = df.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot_key")), "left").drop("_hot_key")
     salt = F.when(F.col("_spread").isNotNull(),
                   F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_spread"))).otherwise(0)
     return salted.withColumn("_salt", salt).repartition(n, key, "_salt").drop("_salt", "_spread")

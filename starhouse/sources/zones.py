@@ -22,7 +22,10 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "multiLine": "false",
 }
-READ_OPTIONS = dict(CSV_OPTIONS, emptyValue="")
+# On read, an unquoted empty field is NULL and a quoted "" is ''.  Spark
+# compares every parsed value with ``nullValue``, so that option must be a
+# text that never occurs (NUL); the parser still maps bare empties to NULL.
+READ_OPTIONS = dict(CSV_OPTIONS, emptyValue="", nullValue="\u0000")
 
 RAW_COLUMNS = ["file_name", "line_no", "received_at"] + EXTRACT_FIELDS
 RAW_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in RAW_COLUMNS]
