@@ -73,6 +73,24 @@ def first_failing_field() -> Column:
     return F.coalesce(*[F.when(~field_ok(f), F.lit(f)) for f in EXTRACT_FIELDS])
 
 
+def checked_columns() -> list[Column]:
+    """Each staging column converted, plus one ``_ok_<field>`` flag per field.
+
+    Selected together in one projection, a value and its flag share the
+    parsing work, and later steps read both without converting again.
+    """
+    cols = []
+    for f in EXTRACT_FIELDS:
+        value, ok = convert(F.col(f), FIELD_TO_COLUMN[f])
+        cols += [value.alias(FIELD_TO_COLUMN[f]), ok.alias("_ok_" + f)]
+    return cols
+
+
+def first_failing_flag() -> Column:
+    """First failing field from the ``_ok_<field>`` flags of ``checked_columns``."""
+    return F.coalesce(*[F.when(~F.col("_ok_" + f), F.lit(f)) for f in EXTRACT_FIELDS])
+
+
 def line_is_valid() -> Column:
     ok = None
     for f in EXTRACT_FIELDS:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.functions.convert import converted_columns, field_ok, first_failing_field
+from starhouse.functions.convert import checked_columns, field_ok, first_failing_flag
+from starhouse.sources.scratch import materialize
 from starhouse.functions.dates import parse_ymd
 from starhouse.functions.text import blank_tokens
 from starhouse.operators.keys import assign_keys
@@ -20,7 +21,12 @@ def delivered_once(extract: DataFrame) -> DataFrame:
 
 
 def with_failing_field(extract: DataFrame) -> DataFrame:
-    return extract.withColumn("field", first_failing_field())
+    """Lines with their 18 converted columns and ``field``, the first field
+    that fails (NULL for a valid line); conversion runs once per field."""
+    meta = ["load_date", "file_name", "line_no", "received_at"]
+    converted = extract.select(*meta, *checked_columns())
+    flags = ["_ok_" + f for f in EXTRACT_FIELDS]
+    return converted.withColumn("field", first_failing_flag()).drop(*flags)
 
 
 def validate(extract: DataFrame) -> DataFrame:
@@ -29,14 +35,17 @@ def validate(extract: DataFrame) -> DataFrame:
     return checked.where(F.col("field").isNotNull()).select("load_date", "file_name", "line_no", "field")
 
 
-def split_valid(extract: DataFrame):
+def split_valid(extract: DataFrame, once: bool = True):
     """``(valid lines converted to staging types, quarantined lines)``.
 
-    Both come from one checked projection of the distinct lines.
+    Lines are made distinct (``once``), converted and checked in one pass,
+    which is written once to the checkpoint folder so the two outputs do
+    not repeat the work.
     """
-    checked = with_failing_field(delivered_once(extract))
+    checked = with_failing_field(delivered_once(extract) if once else extract)
+    checked = materialize(checked)
     valid = checked.where(F.col("field").isNull()).select(
-        "load_date", "file_name", "line_no", "received_at", *converted_columns())
+        "load_date", "file_name", "line_no", "received_at", *STAGING_FIELDS)
     quarantine = checked.where(F.col("field").isNotNull()).select(
         "load_date", "file_name", "line_no", "received_at", "field")
     return valid, quarantine

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.session import checkpoint_dir
+from starhouse.sources.scratch import materialize
 
 # A dimension side is broadcast only when a count proves it is this small.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -28,20 +28,19 @@ def assign_keys(df: DataFrame, order_by: list, key: str, offset=0) -> DataFrame:
     """Number rows 1..n in ``order_by`` order and add ``offset``.
 
     The result is repeatable and gap-free whatever the input partitioning:
-    rows are range-partitioned on the order, sorted within each partition and
-    written to the checkpoint folder (range bounds are sampled, so the
-    partitioning is fixed once).  Each partition's row count (one row per
+    rows are range-partitioned on the order, sorted within each partition,
+    numbered, and written once to the checkpoint folder with their partition
+    and sequence numbers (range bounds are sampled, so the numbering is fixed
+    by that write).  Each partition's row count (one row per
     partition, collected) gives the offset of its first row; no step moves
     table rows into one task or to the driver.  ``order_by`` must order the rows totally; ascending,
     NULLs first, text in code point order.
     """
-    checkpoint_dir(df.sparkSession)
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    ranged = (df.repartitionByRange(_range_partitions(df), *order)
-                .sortWithinPartitions(*order)
-                .withColumn("_part", F.spark_partition_id())
-                .withColumn("_seq", F.monotonically_increasing_id())
-                .checkpoint(eager=True))
+    ranged = materialize(df.repartitionByRange(_range_partitions(df), *order)
+                         .sortWithinPartitions(*order)
+                         .withColumn("_part", F.spark_partition_id())
+                         .withColumn("_seq", F.monotonically_increasing_id()))
     # one row per partition: the prefix sums are computed on the driver
     counts = sorted((r["_part"], r["_rows"], r["_first_seq"]) for r in
                     ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"),

@@ -166,9 +166,7 @@ def first_load(spark: SparkSession, tables_dir: str, day=None, start=REFERENCE_C
     run = store.new_run()
     zones.write_raw(lines.withColumn("load_date", F.lit(day)), store.path(run, "raw"))
     landed = zones.read_raw(spark, store.path(run, "raw"))
-    checked = extract.with_failing_field(landed)
-    valid = checked.where(F.col("field").isNull()).select(
-        "load_date", "file_name", "line_no", "received_at", *extract.converted_columns())
+    valid, _ = extract.split_valid(landed, once=False)
     staged = assign_keys(valid, extract.STAGING_KEY_ORDER, "sales_sk", 0)
     staging = zones.write_parquet(staged.select(*[f.name for f in STAGING_SCHEMA.fields]),
                                   store.path(run, "staging_sales"))

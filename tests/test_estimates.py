@@ -32,15 +32,20 @@ def test_quantiles_within_one_percent_rank(spark):
     w = Window.partitionBy("territory", "year")
     ranked = g.withColumn("n", F.count(F.lit(1)).over(w)).withColumn(
         "lo", F.rank().over(w.orderBy("s"))).withColumn("hi", F.count(F.lit(1)).over(w.orderBy("s")))
+    keys = ["territory", "year"]
     for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
-        check = ranked.join(est.select("territory", "year", col, "lines"), ["territory", "year"]).where(
+        e = est.select(F.col("territory").alias("et"), F.col("year").alias("ey"), col)
+        check = ranked.join(e, F.col("territory").eqNullSafe(F.col("et")) & (F.col("year") == F.col("ey"))).where(
             F.col("s") == F.col(col))
-        # some copy of the value has a rank within 0.01 n of q n
-        good = check.where((F.col("lo") <= q * F.col("n") + 0.01 * F.col("n"))
-                           & (F.col("hi") >= q * F.col("n") - 0.01 * F.col("n")))
-        assert good.select("territory", "year").distinct().count() == est.count()
-    exact = g.groupBy("territory", "year").count()
-    assert est.join(exact, ["territory", "year"]).where(F.col("lines") != F.col("count")).count() == 0
+        # some copy of the value has a rank within 0.01 n of q n (a returned
+        # value is a sample, so groups under 100 rows get one rank of rounding)
+        slack = F.greatest(0.01 * F.col("n"), F.lit(1.0))
+        good = check.where((F.col("lo") <= q * F.col("n") + slack) & (F.col("hi") >= q * F.col("n") - slack))
+        assert good.select(*keys).distinct().count() == est.count()
+    exact = g.groupBy("territory", "year").count().select(
+        F.col("territory").alias("et"), F.col("year").alias("ey"), "count")
+    joined = est.join(exact, F.col("territory").eqNullSafe(F.col("et")) & (F.col("year") == F.col("ey")))
+    assert joined.count() == est.count() and joined.where(F.col("lines") != F.col("count")).count() == 0
 
 
 def test_heavy_customers_are_all_found(spark):
