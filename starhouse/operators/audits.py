@@ -76,20 +76,20 @@ def audit_foreign_keys(fact: DataFrame, relations: dict) -> DataFrame:
 
     ``relations`` maps the fact column to a one-column frame of parent keys.
     The fact is grouped by key value first (a partial aggregation), so the
-    anti join sees one row per distinct key, not one per fact row.
+    parent lookup sees one row per distinct key, not one per fact row.
     """
     parts = []
     for column, parents in relations.items():
         per_key = fact.groupBy(F.col(column).cast("long").alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
-        parent = parents.select(F.col(parents.columns[0]).cast("long").alias("_k")).where(
-            F.col("_k").isNotNull()).distinct()
-        orphans = per_key.where(F.col("_k").isNotNull()).join(parent, "_k", "left_anti")
-        nulls = per_key.where(F.col("_k").isNull()).agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("null_rows"))
-        orphan_counts = orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("orphan_rows"),
-                                    F.count(F.lit(1)).alias("orphan_keys"))
-        parts.append(nulls.join(orphan_counts, how="inner", on=F.lit(True)).select(
-            F.lit(column).alias("fk_column"), F.col("null_rows").cast("long"),
-            F.col("orphan_rows").cast("long"), F.col("orphan_keys").cast("long")))
+        parent = (parents.select(F.col(parents.columns[0]).cast("long").alias("_k"))
+                  .where(F.col("_k").isNotNull()).distinct().withColumn("_known", F.lit(True)))
+        keyed = per_key.join(parent, "_k", "left")
+        orphan = F.col("_k").isNotNull() & F.col("_known").isNull()
+        parts.append(keyed.agg(
+            F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("null_rows"),
+            F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0)).cast("long").alias("orphan_rows"),
+            F.count_if(orphan).cast("long").alias("orphan_keys"),
+        ).select(F.lit(column).alias("fk_column"), "null_rows", "orphan_rows", "orphan_keys"))
     return reduce(DataFrame.unionByName, parts)
 
 
