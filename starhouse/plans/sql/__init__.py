@@ -9,7 +9,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def answer_sql() -> dict[str, str]:
     out = {}
     for item in resources.files(__name__).iterdir():
         if item.name.endswith(".sql"):

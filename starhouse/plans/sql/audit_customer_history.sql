@@ -1,4 +1,4 @@
--- audit_customer_history: reference answer in DuckDB SQL over the tables as views
+-- audit_customer_history: expected answer in DuckDB SQL over the tables as views
 WITH c AS (
   SELECT customer_id,
          count(*) FILTER (WHERE is_current) AS current_rows,

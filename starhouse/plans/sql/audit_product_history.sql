@@ -1,4 +1,4 @@
--- audit_product_history: reference answer in DuckDB SQL over the tables as views
+-- audit_product_history: expected answer in DuckDB SQL over the tables as views
 SELECT product_code, product_line, suggested_retail_price, price_each,
        count(*) FILTER (WHERE is_current) AS current_rows,
        count(*) FILTER (WHERE is_current <> (end_date = DATE '9999-12-31')) AS flag_mismatch,

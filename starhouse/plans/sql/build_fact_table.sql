@@ -1,4 +1,4 @@
--- build_fact_table: reference answer in DuckDB SQL over the tables as views
+-- build_fact_table: expected answer in DuckDB SQL over the tables as views
 SELECT s.sales_sk, CASE WHEN s.order_date BETWEEN DATE '2020-01-01' AND DATE '2024-12-31' THEN CAST(strftime(s.order_date, '%Y%m%d') AS INTEGER) END AS order_date_fk, CASE WHEN s.ship_date BETWEEN DATE '2020-01-01' AND DATE '2024-12-31' THEN CAST(strftime(s.ship_date, '%Y%m%d') AS INTEGER) END AS ship_date_fk,
        s.order_number AS order_number_dd, s.order_line_number AS order_line_number_dd,
        d.customer_pk AS customer_fk, dp.product_pk AS product_fk, ds.status_pk AS status_fk,

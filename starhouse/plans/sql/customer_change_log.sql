@@ -1,4 +1,4 @@
--- customer_change_log: reference answer in DuckDB SQL over the tables as views
+-- customer_change_log: expected answer in DuckDB SQL over the tables as views
 WITH l AS (
   SELECT *, lag(customer_pk) OVER w AS old_pk, lag(customer_name) OVER w AS old_customer_name, lag(city) OVER w AS old_city, lag(country) OVER w AS old_country, lag(territory) OVER w AS old_territory, lag(contact_lastname) OVER w AS old_contact_lastname, lag(contact_firstname) OVER w AS old_contact_firstname
   FROM dim_customers WINDOW w AS (PARTITION BY customer_id ORDER BY start_date, customer_pk))

@@ -1,4 +1,4 @@
--- customer_lookup: reference answer in DuckDB SQL over the tables as views
+-- customer_lookup: expected answer in DuckDB SQL over the tables as views
 SELECT s.sales_sk, d.customer_pk AS customer_fk FROM staging_sales s
 LEFT JOIN dim_customers d ON s.customer_id = d.customer_id AND rtrim(s.customer_name) = rtrim(d.customer_name) AND rtrim(s.city) = rtrim(d.city)
   AND rtrim(s.country) = rtrim(d.country)

@@ -1,4 +1,4 @@
--- customer_rfm: reference answer in DuckDB SQL over the tables as views
+-- customer_rfm: expected answer in DuckDB SQL over the tables as views
 SELECT customer_id,
        CAST(DATE '2024-01-01' - max(order_date) AS INTEGER) AS recency_days,
        count(DISTINCT order_number) AS orders,

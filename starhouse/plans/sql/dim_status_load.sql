@@ -1,4 +1,4 @@
--- dim_status_load: reference answer in DuckDB SQL over the tables as views
+-- dim_status_load: expected answer in DuckDB SQL over the tables as views
 WITH new AS (
   SELECT DISTINCT rtrim(status) AS status FROM staging_sales s
   WHERE status IS NOT NULL

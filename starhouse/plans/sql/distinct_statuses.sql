@@ -1,2 +1,2 @@
--- distinct_statuses: reference answer in DuckDB SQL over the tables as views
+-- distinct_statuses: expected answer in DuckDB SQL over the tables as views
 SELECT status, count(*) AS lines FROM staging_sales GROUP BY status

@@ -1,4 +1,4 @@
--- expire_latest_customers: reference answer in DuckDB SQL over the tables as views
+-- expire_latest_customers: expected answer in DuckDB SQL over the tables as views
 WITH latest AS (
   SELECT customer_id, max(customer_pk) AS pk FROM dim_customers WHERE end_date = DATE '9999-12-31' GROUP BY customer_id),
 target AS (

@@ -1,4 +1,4 @@
--- expire_latest_products: reference answer in DuckDB SQL over the tables as views
+-- expire_latest_products: expected answer in DuckDB SQL over the tables as views
 WITH latest AS (
   SELECT product_code, max(product_pk) AS pk FROM dim_products WHERE end_date = DATE '9999-12-31' GROUP BY product_code),
 target AS (

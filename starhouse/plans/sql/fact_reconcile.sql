@@ -1,4 +1,4 @@
--- fact_reconcile: reference answer in DuckDB SQL over the tables as views
+-- fact_reconcile: expected answer in DuckDB SQL over the tables as views
 WITH s AS (
   SELECT load_date, count(*) AS staging_rows, CAST(coalesce(sum(sales), 0) AS DECIMAL(20,2)) AS staging_sales
   FROM staging_sales GROUP BY load_date),

@@ -1,4 +1,4 @@
--- new_customer_versions: reference answer in DuckDB SQL over the tables as views
+-- new_customer_versions: expected answer in DuckDB SQL over the tables as views
 WITH m AS (SELECT DISTINCT customer_id, rtrim(customer_name) AS customer_name, rtrim(city) AS city, rtrim(country) AS country, CASE WHEN rtrim(territory) = '' THEN 'not specified' ELSE rtrim(territory) END AS territory, rtrim(contact_lastname) AS contact_lastname, rtrim(contact_firstname) AS contact_firstname FROM staging_sales),
 d AS (SELECT customer_id, rtrim(customer_name) AS customer_name, rtrim(city) AS city, rtrim(country) AS country, CASE WHEN rtrim(territory) = '' THEN 'not specified' ELSE rtrim(territory) END AS territory, rtrim(contact_lastname) AS contact_lastname, rtrim(contact_firstname) AS contact_firstname FROM dim_customers WHERE is_current)
 SELECT * FROM m WHERE NOT EXISTS (

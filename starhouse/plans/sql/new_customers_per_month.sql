@@ -1,4 +1,4 @@
--- new_customers_per_month: reference answer in DuckDB SQL over the tables as views
+-- new_customers_per_month: expected answer in DuckDB SQL over the tables as views
 WITH r AS (
   SELECT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month, sales
   FROM staging_sales WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),

@@ -1,4 +1,4 @@
--- new_product_versions: reference answer in DuckDB SQL over the tables as views
+-- new_product_versions: expected answer in DuckDB SQL over the tables as views
 WITH m AS (SELECT DISTINCT rtrim(product_code) AS product_code, rtrim(product_line) AS product_line, suggested_retail_price, price_each FROM staging_sales)
 SELECT * FROM m WHERE NOT EXISTS (
   SELECT 1 FROM dim_products d WHERE d.is_current

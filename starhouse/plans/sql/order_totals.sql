@@ -1,4 +1,4 @@
--- order_totals: reference answer in DuckDB SQL over the tables as views
+-- order_totals: expected answer in DuckDB SQL over the tables as views
 SELECT order_number, count(*) AS lines,
        CAST(coalesce(sum(quantity_ordered), 0) AS BIGINT) AS quantity,
        CAST(coalesce(sum(sales), 0) AS DECIMAL(20,2)) AS sales,

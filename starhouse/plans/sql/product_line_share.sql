@@ -1,4 +1,4 @@
--- product_line_share: reference answer in DuckDB SQL over the tables as views
+-- product_line_share: expected answer in DuckDB SQL over the tables as views
 WITH p AS (
   SELECT CAST(year(order_date) AS INTEGER) AS year, product_line,
          CAST(sum(sales) AS DECIMAL(20,2)) AS sales

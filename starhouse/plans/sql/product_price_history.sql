@@ -1,4 +1,4 @@
--- product_price_history: reference answer in DuckDB SQL over the tables as views
+-- product_price_history: expected answer in DuckDB SQL over the tables as views
 SELECT product_code, price_each, min(order_date) AS first_seen, max(order_date) AS last_seen,
        count(*) AS lines, CAST(coalesce(sum(quantity_ordered), 0) AS BIGINT) AS quantity
 FROM staging_sales

@@ -1,4 +1,4 @@
--- repair_customer_history: reference answer in DuckDB SQL over the tables as views
+-- repair_customer_history: expected answer in DuckDB SQL over the tables as views
 WITH marked AS (
   SELECT *, coalesce(customer_name IS NOT DISTINCT FROM lag(customer_name) OVER w AND city IS NOT DISTINCT FROM lag(city) OVER w AND country IS NOT DISTINCT FROM lag(country) OVER w AND territory IS NOT DISTINCT FROM lag(territory) OVER w AND contact_lastname IS NOT DISTINCT FROM lag(contact_lastname) OVER w AND contact_firstname IS NOT DISTINCT FROM lag(contact_firstname) OVER w, false) AS same_as_before
   FROM dim_customers WINDOW w AS (PARTITION BY customer_id ORDER BY start_date, customer_pk)),

@@ -1,4 +1,4 @@
--- sales_rollup: reference answer in DuckDB SQL over the tables as views
+-- sales_rollup: expected answer in DuckDB SQL over the tables as views
 WITH f AS (
   SELECT CAST(order_date_fk // 10000 AS INTEGER) AS year,
          CAST(((order_date_fk // 100) % 100 + 2) // 3 AS INTEGER) AS quarter,

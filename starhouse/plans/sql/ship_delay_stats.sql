@@ -1,4 +1,4 @@
--- ship_delay_stats: reference answer in DuckDB SQL over the tables as views
+-- ship_delay_stats: expected answer in DuckDB SQL over the tables as views
 WITH d AS (
   SELECT CASE WHEN territory = '' THEN 'not specified' ELSE territory END AS territory,
          CAST(year(order_date) AS INTEGER) AS year,

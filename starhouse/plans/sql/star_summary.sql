@@ -1,4 +1,4 @@
--- star_summary: reference answer in DuckDB SQL over the tables as views
+-- star_summary: expected answer in DuckDB SQL over the tables as views
 SELECT CAST(f.order_date_fk // 10000 AS INTEGER) AS year,
        CAST(((f.order_date_fk // 100) % 100 + 2) // 3 AS INTEGER) AS quarter,
        p.product_line, c.territory,

@@ -1,4 +1,4 @@
--- top_customers: reference answer in DuckDB SQL over the tables as views
+-- top_customers: expected answer in DuckDB SQL over the tables as views
 WITH y AS (
   SELECT CAST(year(order_date) AS INTEGER) AS year, customer_id,
          CAST(coalesce(sum(sales), 0) AS DECIMAL(20,2)) AS sales

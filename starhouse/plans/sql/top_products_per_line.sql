@@ -1,4 +1,4 @@
--- top_products_per_line: reference answer in DuckDB SQL over the tables as views
+-- top_products_per_line: expected answer in DuckDB SQL over the tables as views
 WITH q AS (
   SELECT product_line, product_code, CAST(coalesce(sum(quantity_ordered), 0) AS BIGINT) AS quantity
   FROM staging_sales WHERE product_line IS NOT NULL AND product_code IS NOT NULL

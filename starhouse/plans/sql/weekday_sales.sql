@@ -1,4 +1,4 @@
--- weekday_sales: reference answer in DuckDB SQL over the tables as views
+-- weekday_sales: expected answer in DuckDB SQL over the tables as views
 SELECT CAST(dayofweek(order_date) AS INTEGER) AS day_of_week,
        dayofweek(order_date) NOT IN (0, 6) AS is_weekday,
        count(*) AS lines,

@@ -11,13 +11,11 @@ from starhouse.functions.dates import calendar_rows, to_pydate
 from starhouse.operators import audits, dimensions, extract, facts, scd2
 from starhouse.operators.keys import assign_keys, max_value
 from starhouse.schemas import (CUSTOMERS, DEFAULT_CALENDAR_END, DEFAULT_CALENDAR_START, EXTRACT_FIELDS,
-                               PRODUCTS, STAGING_FIELDS, STAGING_SCHEMA)
+                               INITIAL_CALENDAR, PRODUCTS, STAGING_FIELDS, STAGING_SCHEMA)
 from starhouse.sources import layout, zones
 from starhouse.sources.store import Store
 from starhouse.sources.tables import read_table
 
-# The reference calendar range of the original warehouse.
-REFERENCE_CALENDAR = (_dt.date(2022, 1, 1), _dt.date(2023, 1, 2))
 
 
 def _latest_staging_day(staging: DataFrame) -> _dt.date:
@@ -92,8 +90,8 @@ def _widened(staging: DataFrame, start, end):
     return start, end
 
 
-def calendar_widen(spark: SparkSession, tables_dir: str, start=REFERENCE_CALENDAR[0],
-                   end=REFERENCE_CALENDAR[1], warehouse_dir: str | None = None) -> DataFrame:
+def calendar_widen(spark: SparkSession, tables_dir: str, start=INITIAL_CALENDAR[0],
+                   end=INITIAL_CALENDAR[1], warehouse_dir: str | None = None) -> DataFrame:
     """The calendar widened to whole years around every staged date, never
     shrinking [start, end]; the stored calendar is replaced by it."""
     lo, hi = _widened(read_table(spark, tables_dir, "staging_sales"), start, end)
@@ -119,7 +117,7 @@ def refresh_dimensions(spark: SparkSession, tables_dir: str, day=None,
         written = zones.write_parquet(dim, store.path(run, spec.name))
         zones.write_parquet(refused, store.path(run, f"refused_{spec.name}"))
         summary.append(_summary(spec.name, written, before))
-    lo, hi = _widened(staging, *REFERENCE_CALENDAR)
+    lo, hi = _widened(staging, *INITIAL_CALENDAR)
     summary.append(_summary("dim_date", zones.write_parquet(calendar_rows(spark, lo, hi),
                                                             store.path(run, "dim_date")), None))
     before = read_table(spark, tables_dir, "dim_status")
@@ -155,9 +153,9 @@ def build_fact_table(spark: SparkSession, tables_dir: str, start=DEFAULT_CALENDA
     return zones.write_parquet(fact, f"{store.root}/fact_sales")
 
 
-def first_load(spark: SparkSession, tables_dir: str, day=None, start=REFERENCE_CALENDAR[0],
-               end=REFERENCE_CALENDAR[1], warehouse_dir: str | None = None) -> DataFrame:
-    """The original stages run once into an empty warehouse with the literal
+def first_load(spark: SparkSession, tables_dir: str, day=None, start=INITIAL_CALENDAR[0],
+               end=INITIAL_CALENDAR[1], warehouse_dir: str | None = None) -> DataFrame:
+    """All stages run once into an empty warehouse with the first-load
     rules: land, stage every valid line (repeats kept), load the four
     dimensions from empty, create the fact table, audit its foreign keys."""
     lines = read_table(spark, tables_dir, "sales_extract")

@@ -152,6 +152,9 @@ TABLE_SCHEMAS = {
     "sales_extract": EXTRACT_SCHEMA,
 }
 
+# The calendar a new warehouse starts with (367 days); loads widen it.
+INITIAL_CALENDAR = (_dt.date(2022, 1, 1), _dt.date(2023, 1, 2))
+
 # Calendar bounds the facts are keyed against unless a caller passes others.
 DEFAULT_CALENDAR_START = _dt.date(2020, 1, 1)
 DEFAULT_CALENDAR_END = _dt.date(2024, 12, 31)

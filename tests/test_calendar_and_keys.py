@@ -8,7 +8,7 @@ from starhouse.functions.dates import calendar_rows
 from starhouse.operators.keys import assign_keys
 
 
-def test_reference_calendar_edges(spark):
+def test_initial_calendar_edges(spark):
     cal = {r.date_pk: r for r in calendar_rows(spark, "2022-01-01", "2023-01-02").collect()}
     assert len(cal) == 367
     expected = {
