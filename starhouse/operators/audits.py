@@ -75,22 +75,28 @@ def audit_foreign_keys(fact: DataFrame, relations: dict) -> DataFrame:
     """Per fact column: NULL keys, orphan rows and distinct orphan keys.
 
     ``relations`` maps the fact column to a one-column frame of parent keys.
-    The fact is grouped by key value first (a partial aggregation), so the
-    parent lookup sees one row per distinct key, not one per fact row.
+    The fact is read once: its key columns are unpivoted into (column, key)
+    pairs and counted per pair with map-side combining, so the parent
+    lookup sees one row per distinct key and relation, not one per fact row.
     """
-    parts = []
-    for column, parents in relations.items():
-        per_key = fact.groupBy(F.col(column).cast("long").alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
-        parent = (parents.select(F.col(parents.columns[0]).cast("long").alias("_k"))
-                  .where(F.col("_k").isNotNull()).distinct().withColumn("_known", F.lit(True)))
-        keyed = per_key.join(parent, "_k", "left")
-        orphan = F.col("_k").isNotNull() & F.col("_known").isNull()
-        parts.append(keyed.agg(
-            F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("null_rows"),
-            F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0)).cast("long").alias("orphan_rows"),
-            F.count_if(orphan).cast("long").alias("orphan_keys"),
-        ).select(F.lit(column).alias("fk_column"), "null_rows", "orphan_rows", "orphan_keys"))
-    return reduce(DataFrame.unionByName, parts)
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("fk_column"), F.col(c).cast("long").alias("_k")) for c in relations]))
+    per_key = (fact.select(pairs.alias("_p")).select("_p.fk_column", "_p._k")
+               .groupBy("fk_column", "_k").agg(F.count(F.lit(1)).alias("_n")))
+    parents = reduce(DataFrame.unionByName, [
+        p.select(F.lit(c).alias("fk_column"), F.col(p.columns[0]).cast("long").alias("_k"))
+        for c, p in relations.items()])
+    parents = parents.where(F.col("_k").isNotNull()).distinct().withColumn("_known", F.lit(True))
+    keyed = per_key.join(parents, ["fk_column", "_k"], "left")
+    orphan = F.col("_k").isNotNull() & F.col("_known").isNull()
+    counts = keyed.groupBy("fk_column").agg(
+        F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("null_rows"),
+        F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0)).cast("long").alias("orphan_rows"),
+        F.count_if(orphan).cast("long").alias("orphan_keys"))
+    names = fact.sparkSession.createDataFrame([(c,) for c in relations], "fk_column string")
+    out = names.join(counts, "fk_column", "left")
+    return out.select("fk_column", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                                     for c in ("null_rows", "orphan_rows", "orphan_keys")])
 
 
 def _open(c="end_date"):

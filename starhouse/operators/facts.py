@@ -35,30 +35,36 @@ def lookup_dates(lines: DataFrame, start=DEFAULT_CALENDAR_START, end=DEFAULT_CAL
                               "ship_date_fk": date_key_within(F.col("ship_date"), start, end)})
 
 
+def _spread_nulls(null_tuple, row_key: str):
+    """Extra join key: 0 for lines that can match, a per-line hash for lines
+    holding a NULL (which match nothing anyway).  Hash partitioning then
+    spreads those lines instead of sending them all to one partition."""
+    return F.when(null_tuple, F.xxhash64(F.col(row_key))).otherwise(F.lit(0).cast("long"))
+
+
 def lookup_member(lines: DataFrame, dim: DataFrame, spec: DimensionSpec, fk: str,
                   territory_default: bool = True) -> DataFrame:
     """Left lookup of ``fk`` on every tracked column (text ignoring trailing
     blanks, NULL matching nothing).  Several matching rows give one line each.
 
-    Lines holding a NULL in the tuple cannot match and bypass the join, so
-    they never pile up in the one partition NULL keys hash to.  The join keys
-    are plain columns: the planner hash-partitions or (when adaptive
-    execution measures the dimension side as small) broadcasts them, and a
-    hot member's partition is split by adaptive skew handling.
+    The join keys are plain columns, so the planner hash-partitions or (when
+    adaptive execution measures the dimension side as small) broadcasts
+    them; a hot member's partition is split by adaptive skew handling, and
+    lines holding a NULL are spread by an extra salt key.
     """
     keyed = lines.select("*", *line_member(spec, territory_default))
     member_cols = ["_m_" + c for c in spec.tracked]
     null_tuple = F.lit(False)
     for c in member_cols:
         null_tuple = null_tuple | F.col(c).isNull()
-    dim_side = dim.select(F.col(spec.pk).alias(fk),
+    keyed = keyed.withColumn("_spread", _spread_nulls(null_tuple, "sales_sk"))
+    dim_side = dim.select(F.col(spec.pk).alias(fk), F.lit(0).cast("long").alias("_d_spread"),
                           *[(F.rtrim(c) if c in spec.text_columns else F.col(c)).alias("_d_" + c)
                             for c in spec.tracked])
-    matchable = keyed.where(~null_tuple)
-    cond = [matchable["_m_" + c] == dim_side["_d_" + c] for c in spec.tracked]
-    joined = matchable.join(dim_side, cond, "left").drop(*["_d_" + c for c in spec.tracked])
-    unmatched = keyed.where(null_tuple).withColumn(fk, F.lit(None).cast("long"))
-    return joined.unionByName(unmatched).drop(*member_cols)
+    cond = [keyed["_spread"] == dim_side["_d_spread"]] + [keyed["_m_" + c] == dim_side["_d_" + c]
+                                                          for c in spec.tracked]
+    joined = keyed.join(dim_side, cond, "left")
+    return joined.drop("_spread", "_d_spread", *member_cols, *["_d_" + c for c in spec.tracked])
 
 
 def point_in_time_customers(staging: DataFrame, dim_customers: DataFrame) -> DataFrame:
@@ -67,22 +73,21 @@ def point_in_time_customers(staging: DataFrame, dim_customers: DataFrame) -> Dat
 
     An equi-join on the customer with the interval test as a join condition;
     the best version is picked per (customer, line), which the join's own
-    partitioning already groups, so no further shuffle is needed.
+    partitioning already groups.  Lines without a customer or date are
+    spread by a salt key instead of meeting in one partition.
     """
     lines = staging.select("sales_sk", "customer_id", "order_date")
-    known = F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
-    versions = dim_customers.select(F.col("customer_id").alias("_cid"), "customer_pk",
-                                    "start_date", "end_date")
-    matchable = lines.where(known)
-    cond = ((matchable["customer_id"] == versions["_cid"])
-            & (versions["start_date"] <= matchable["order_date"])
-            & (matchable["order_date"] < versions["end_date"]))
-    joined = matchable.join(versions, cond, "left")
-    best = joined.groupBy("customer_id", "sales_sk").agg(
+    unknown = F.col("customer_id").isNull() | F.col("order_date").isNull()
+    lines = lines.withColumn("_spread", _spread_nulls(unknown, "sales_sk"))
+    versions = dim_customers.select(F.col("customer_id").alias("_cid"), F.lit(0).cast("long").alias("_d_spread"),
+                                    "customer_pk", "start_date", "end_date")
+    cond = ((lines["customer_id"] == versions["_cid"]) & (lines["_spread"] == versions["_d_spread"])
+            & (versions["start_date"] <= lines["order_date"])
+            & (lines["order_date"] < versions["end_date"]))
+    joined = lines.join(versions, cond, "left")
+    best = joined.groupBy("customer_id", "_spread", "sales_sk").agg(
         F.max(F.struct("start_date", "customer_pk")).alias("_best"))
-    found = best.select("sales_sk", F.col("_best.customer_pk").cast("long").alias("customer_fk"))
-    missing = lines.where(~known).select("sales_sk", F.lit(None).cast("long").alias("customer_fk"))
-    return found.unionByName(missing)
+    return best.select("sales_sk", F.col("_best.customer_pk").cast("long").alias("customer_fk"))
 
 
 def lookup_status(lines: DataFrame, dim_status: DataFrame) -> DataFrame:
@@ -158,11 +163,10 @@ def _join_members(lines: DataFrame, keys: DataFrame, spec: DimensionSpec, fk: st
     null_tuple = F.lit(False)
     for c in member_cols:
         null_tuple = null_tuple | F.col(c).isNull()
-    side = keys.select(F.col("load_date").alias("_d_day"), F.col(spec.pk).alias(fk),
-                       *[F.col(c).alias("_d_" + c) for c in spec.tracked])
-    matchable = keyed.where(~null_tuple)
-    cond = [matchable["load_date"] == side["_d_day"]] + [matchable["_m_" + c] == side["_d_" + c]
-                                                          for c in spec.tracked]
-    joined = matchable.join(side, cond, "left").drop("_d_day", *["_d_" + c for c in spec.tracked])
-    unmatched = keyed.where(null_tuple).withColumn(fk, F.lit(None).cast("long"))
-    return joined.unionByName(unmatched).drop(*member_cols)
+    keyed = keyed.withColumn("_spread", _spread_nulls(null_tuple, "sales_sk"))
+    side = keys.select(F.col("load_date").alias("_d_day"), F.lit(0).cast("long").alias("_d_spread"),
+                       F.col(spec.pk).alias(fk), *[F.col(c).alias("_d_" + c) for c in spec.tracked])
+    cond = ([keyed["load_date"] == side["_d_day"], keyed["_spread"] == side["_d_spread"]]
+            + [keyed["_m_" + c] == side["_d_" + c] for c in spec.tracked])
+    joined = keyed.join(side, cond, "left")
+    return joined.drop("_d_day", "_spread", "_d_spread", *member_cols, *["_d_" + c for c in spec.tracked])
