@@ -153,3 +153,14 @@ def test_not_in_is_blocked_by_a_null_status(spark):
     without = spark.createDataFrame([(1, "Old")], "status_pk long, status string")
     assert dimensions.new_statuses_not_in(lines, with_null).count() == 0
     assert [r.status for r in dimensions.new_statuses_not_in(lines, without).collect()] == ["New"]
+
+
+def test_a_repeated_current_tuple_gives_one_key_per_day(spark):
+    # made up for the test: stored history with the same tuple current twice
+    stored = spark.createDataFrame([
+        (1, "A", "Line", 100, Decimal("1.00"), dt.date(2021, 1, 1), OPEN_END, True),
+        (2, "A", "Line", 100, Decimal("1.00"), dt.date(2022, 1, 1), OPEN_END, True),
+    ], DIM_PRODUCTS_SCHEMA)
+    result = scd2.merge(stored, staging(spark, DAY1, [("A", "1.00")]), PRODUCTS)
+    assert [(r.product_code, r.product_pk) for r in result.members.collect()] == [("A", 2)]
+    assert sorted(r.is_current for r in result.dimension.collect()) == [True, True]
