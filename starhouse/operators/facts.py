@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from starhouse.functions.dates import date_key, date_key_within
 from starhouse.functions.text import default_blank
 from starhouse.operators.keys import broadcast_if_small
-from starhouse.schemas import (CUSTOMERS, DEFAULT_CALENDAR_END, DEFAULT_CALENDAR_START,
-                               FACT_COLUMNS, PRODUCTS, DimensionSpec)
+from starhouse.schemas import CUSTOMERS, DEFAULT_CALENDAR_END, DEFAULT_CALENDAR_START, PRODUCTS, DimensionSpec
 
 
 def line_member(spec: DimensionSpec, territory_default: bool) -> list:

@@ -10,7 +10,6 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from starhouse.functions.convert import convert
 from starhouse.operators import extract
-from starhouse.operators.keys import assign_keys
 from starhouse.schemas import EXTRACT_SCHEMA, STAGING_SCHEMA, TOTAL_MONEY
 from starhouse.streaming.ledger import Ledger
 

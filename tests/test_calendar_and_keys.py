@@ -1,9 +1,5 @@
 """Calendar edges and repeatable surrogate keys."""
 
-import datetime as dt
-
-from pyspark.sql import functions as F
-
 from starhouse.functions.dates import calendar_rows
 from starhouse.operators.keys import assign_keys
 

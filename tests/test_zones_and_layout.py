@@ -8,7 +8,6 @@ from starhouse.operators import extract
 from starhouse.plans import warehouse
 from starhouse.schemas import EXTRACT_SCHEMA, STAGING_FIELDS
 from starhouse.sources import zones
-from starhouse.sources.store import Store
 from tests.conftest import tables
 
 SMALL = tables("sf0.001")
