@@ -107,3 +107,21 @@ def test_loading_an_older_day_after_later_ones_is_refused(spark):
         assert "already loaded" in str(err)
     else:
         raise AssertionError("expected a refusal")
+
+
+def test_first_load_keys_are_null_only_for_null_tuples(spark):
+    from starhouse.plans import warehouse
+    from starhouse.schemas import CUSTOMERS, PRODUCTS
+    fact = warehouse.first_load(spark, SMALL, warehouse_dir=fresh())
+    from starhouse.operators.extract import split_valid
+    valid, _ = split_valid(spark.read.parquet(f"{SMALL}/sales_extract.parquet"), once=False)
+    # every valid line, repeats kept, gives exactly one fact row
+    assert fact.count() == valid.count()
+    joined = fact
+    # a line's product key is NULL exactly when one of its product values is
+    null_product = valid.where(" OR ".join(f"{c} IS NULL" for c in PRODUCTS.tracked)).count()
+    null_customer = valid.where(" OR ".join(f"{c} IS NULL" for c in CUSTOMERS.tracked)).count()
+    assert joined.where("product_fk IS NULL").count() == null_product
+    assert joined.where("customer_fk IS NULL").count() == null_customer
+    assert joined.where("status_fk IS NULL").count() == valid.where("status IS NULL").count()
+    assert joined.select("sales_sk").distinct().count() == fact.count()
