@@ -153,6 +153,16 @@ def daily_totals(spark: SparkSession, root: str) -> DataFrame:
         F.sum("bad_sales").cast("long").alias("bad_sales"))
 
 
+def closed_daily_totals(spark: SparkSession, root: str, close_after: int = CLOSE_AFTER_DAYS) -> DataFrame:
+    """Totals of the days already closed: their close lies at or before the
+    latest arrival seen, so no later file can change them."""
+    latest = Ledger(spark, root).read("lines", EXTRACT_SCHEMA).agg(F.max("received_at")).first()[0]
+    totals = daily_totals(spark, root)
+    if latest is None:
+        return totals.where(F.lit(False))
+    return totals.where(closes_at(days=close_after) <= F.lit(latest).cast("timestamp_ntz"))
+
+
 def late_rows(spark: SparkSession, root: str) -> DataFrame:
     return Ledger(spark, root).read("late", EXTRACT_SCHEMA)
 

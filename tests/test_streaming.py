@@ -78,6 +78,9 @@ def test_daily_totals_count_on_time_rows_once(spark):
            for r in xs.daily_totals(spark, f"{base}/out").collect()}
     # day 1 closes at midnight ending Jan 3: the Jan 4 and Jan 5 arrivals are late
     assert got == {D1: (3, 1, "30.00", 0), D2: (1, 1, "0.00", 1)}
+    # the latest arrival (Jan 5 08:00) is past both days' closes
+    closed = sorted(r.load_date for r in xs.closed_daily_totals(spark, f"{base}/out").collect())
+    assert closed == [D1, D2]
     late = sorted((r.file_name, r.line_no) for r in xs.late_rows(spark, f"{base}/out").collect())
     assert late == [("a.csv", 2), ("c.csv", 2)]
 
