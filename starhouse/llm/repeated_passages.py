@@ -196,16 +196,16 @@ def repeated_spans(docs: DataFrame, window: int = 50, group: int = 17, shard_pas
     def cut(batches):
         for batch in batches:
             rows = []
-            for doc_id, text, found in zip(batch.doc_id, batch.text, batch.places):
+            for doc_id, a, text, found in zip(batch.doc_id, batch.a, batch.text, batch.places):
                 words = split_words(text)
                 for hit in found:
                     start = max(0, hit["place"] - width + 1)
                     passage = b" ".join(words[start:hit["place"] + window])
-                    rows.append((doc_id, start, hit["anchor"], xxhash.xxh3_128_digest(passage), passage.decode("utf-8", "surrogatepass")))
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "anchor", "passage", "words"])
+                    rows.append((doc_id, a, start, hit["anchor"], xxhash.xxh3_128_digest(passage), passage.decode("utf-8", "surrogatepass")))
+            yield pd.DataFrame(rows, columns=["doc_id", "a", "start", "anchor", "passage", "words"])
 
-    passages = materialize(texts.join(hits, ["doc_id", "key"]).select("doc_id", "text", "places")
-                           .mapInPandas(cut, "doc_id long, start int, anchor long, passage binary, words string"))
+    passages = materialize(texts.join(hits, ["doc_id", "key"]).select("doc_id", F.col("key.col1").alias("a"), "text", "places")
+                           .mapInPandas(cut, "doc_id long, a long, start int, anchor long, passage binary, words string"))
     distinct = materialize(passages.groupBy("anchor", "passage").agg(F.min("doc_id").alias("first_doc"), F.first("words").alias("words")))
     sizes = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("passages"))
     crowded = sizes.where(F.col("passages") > shard_passages).select("anchor")
@@ -218,23 +218,23 @@ def repeated_spans(docs: DataFrame, window: int = 50, group: int = 17, shard_pas
     def digest(batches):
         for batch in batches:
             rows = []
-            for doc_id, start, text in zip(batch.doc_id, batch.start, batch.words):
+            for doc_id, a, start, text in zip(batch.doc_id, batch.a, batch.start, batch.words):
                 words = text.split(" ")
-                rows += [(doc_id, start + i, xxhash.xxh3_128_digest(" ".join(words[i:i + window]).encode("utf-8", "surrogatepass")))
+                rows += [(doc_id, a, start + i, xxhash.xxh3_128_digest(" ".join(words[i:i + window]).encode("utf-8", "surrogatepass")))
                          for i in range(len(words) - window + 1)]
-            yield pd.DataFrame(rows, columns=["doc_id", "at", "digest"])
+            yield pd.DataFrame(rows, columns=["doc_id", "a", "at", "digest"])
 
-    windows = (passages.join(crowded, "anchor", "left_semi").select("doc_id", "start", "words")
-               .mapInPandas(digest, "doc_id long, at int, digest binary"))
+    windows = (passages.join(crowded, "anchor", "left_semi").select("doc_id", "a", "start", "words")
+               .mapInPandas(digest, "doc_id long, a long, at int, digest binary"))
     earliest = windows.groupBy("digest").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")).where("first_doc < last_doc")
-    late = windows.join(earliest, "digest").where("first_doc < doc_id").select("doc_id", F.array("at").alias("at"))
-    found = (passages.select("doc_id", "start", "passage").join(firsts.dropDuplicates(["passage"]), "passage")
-             .select("doc_id", F.expr("filter(transform(firsts, (f, i) -> if(f < doc_id, start + i, null)), x -> x is not null)").alias("at"))
+    late = windows.join(earliest, "digest").where("first_doc < doc_id").select("doc_id", "a", F.array("at").alias("at"))
+    found = (passages.select("doc_id", "a", "start", "passage").join(firsts.dropDuplicates(["passage"]), "passage")
+             .select("doc_id", "a", F.expr("filter(transform(firsts, (f, i) -> if(f < doc_id, start + i, null)), x -> x is not null)").alias("at"))
              .where("size(at) > 0"))
-    spans = found.union(late).groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("at"))).alias("spans"))
+    spans = found.union(late).groupBy("doc_id", "a").agg(F.array_distinct(F.flatten(F.collect_list("at"))).alias("spans"))
     copies = (texts.select("doc_id", "key").join(owners, "key").where("doc_id > owner")
-              .select("doc_id", "key", F.lit(None).cast("array<int>").alias("spans")))
-    return copies.union(spans.join(owners, spans.doc_id == owners.owner).select("doc_id", "key", "spans"))
+              .select("doc_id", "key", F.lit(None).cast("array<int>").alias("spans")).dropDuplicates(["doc_id", "key"]))
+    return copies.union(spans.join(owners, (spans.doc_id == owners.owner) & (spans.a == owners.key.col1)).select("doc_id", "key", "spans"))
 
 
 def without_repeats(docs: DataFrame, window: int = 50, **options) -> DataFrame:
