@@ -8,6 +8,8 @@ Similar lines are joined into components, of which one line stays.
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,16 +40,21 @@ def document_lines(docs: DataFrame) -> DataFrame:
 
 
 def _signatures(lines: DataFrame, bands: int) -> DataFrame:
-    """(id, minima): two hash minima per band, combined per task before the shuffle."""
-    minima = [F.min(F.xxhash64(F.lit(i), "shingle")) for i in range(2 * bands)]
-    return (lines.select("id", F.explode(shingles(F.col("line"))).alias("shingle"))
+    """(id, minima): two hash minima per band, combined per task before the shuffle.
+
+    A shingle is hashed once; flipping a fixed random set of bits gives each minimum its own order.
+    """
+    draw = random.Random(11)
+    flips = [draw.getrandbits(32) - (1 << 31) for _ in range(2 * bands)]
+    minima = [F.min(F.col("hash").bitwiseXOR(F.lit(flip))) for flip in flips]
+    return (lines.select("id", F.explode(shingles(F.col("line"))).alias("shingle")).select("id", F.hash("shingle").alias("hash"))
             .groupBy("id").agg(F.array(*minima).alias("minima")))
 
 
-def _similar_pairs(members: DataFrame, texts: DataFrame, bands: int, least: float) -> DataFrame:
+def _similar_pairs(members: DataFrame, signed: DataFrame, texts: DataFrame, bands: int, least: float) -> DataFrame:
     """Links (a, b) between similar lines of the same bucket.
 
-    ``members(bucket, id, minima)``.  In small buckets all pairs are compared.
+    ``members(bucket, id)``, ``signed(id, minima)``.  In small buckets all pairs are compared.
     In a large one every line is compared with the first; the lines that are
     not similar to it go on together into narrower buckets, which must agree on
     one more minimum, until these are small or no further minimum is left.
@@ -70,7 +77,8 @@ def _similar_pairs(members: DataFrame, texts: DataFrame, bands: int, least: floa
         if last or large.isEmpty():
             return links
         members = (large.where("id <> lead").join(found, (F.col("lead") == found.a) & (F.col("id") == found.b), "left_anti")
-                   .select(F.xxhash64("bucket", F.col("minima")[step]).alias("bucket"), "id", "minima"))
+                   .select("bucket", "id").join(signed, "id")
+                   .select(F.xxhash64("bucket", F.col("minima")[step]).alias("bucket"), "id"))
         step += 1
 
 
@@ -86,13 +94,13 @@ def fuzzy_line_groups(docs: DataFrame, least: float = 0.8, bands: int = 6) -> Da
     lines = document_lines(docs.where("doc_id is not null").select("doc_id", "text"))
     signed = materialize(_signatures(lines, bands))
     keys = F.array(*[F.xxhash64(F.lit(i), F.col("minima")[2 * i], F.col("minima")[2 * i + 1]) for i in range(bands)])
-    members = signed.select(F.explode(keys).alias("bucket"), "id", "minima")
+    members = signed.select(F.explode(keys).alias("bucket"), "id")
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     members = materialize(members.join(shared, "bucket"))
     texts = materialize(lines.select("id", "line").join(members.select("id").distinct(), "id", "left_semi")
                         .groupBy("id").agg(F.first("line").alias("line"))
                         .select("id", F.transform(shingles(F.col("line")), lambda s: F.xxhash64(s)).alias("shingles")))
-    groups = connected_components(_similar_pairs(members, texts, bands, least))
+    groups = connected_components(_similar_pairs(members, signed, texts, bands, least))
     places = materialize(lines.select("doc_id", "line_no", "id").join(groups, F.col("id") == F.col("node"), "left")
                          .select("doc_id", "line_no", F.coalesce("component", "id").alias("group")))
     first = places.groupBy("group").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
