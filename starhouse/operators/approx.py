@@ -20,8 +20,9 @@ def approx_distinct_customers(extract: DataFrame, rsd: float = DISTINCT_RSD) ->
     per group), so no task or driver ever holds the customer list.
     """
     cust = F.rtrim(F.col("customerid"))
-    rows = extract.where(F.col("customerid").isNotNull() & (cust != "")).select(
-        "load_date", cust.alias("customer"), F.trunc("load_date", "month").alias("month"))
+    # NULL and blank ids are not counted, but their days and months are still reported
+    rows = extract.select(
+        "load_date", F.nullif(cust, F.lit("")).alias("customer"), F.trunc("load_date", "month").alias("month"))
     days = rows.groupBy("load_date", "month").agg(
         F.approx_count_distinct("customer", rsd).cast("double").alias("customers_est"))
     months = rows.groupBy("month").agg(

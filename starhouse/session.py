@@ -83,6 +83,12 @@ def work_dir(spark: SparkSession) -> str:
     return f"{base.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whatever store ``path`` names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python can open a local path."""
     if path.startswith("file:"):

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starhouse.session import work_dir
+from starhouse.session import path_exists, work_dir
 from starhouse.sources.tables import read_table
 
 MARKER_SCHEMA = T.StructType([
@@ -75,15 +75,12 @@ class Store:
         """``{day: (run, info)}`` of committed days (newest record wins).
 
         Marker records are metadata, one per load of a day, so collecting
-        them is bounded by the number of loads, not by table rows.
+        them is bounded by the number of loads, not by table rows.  A marker
+        that cannot be read is an error: it must not make days vanish.
         """
-        try:
-            events = self.spark.read.schema(MARKER_SCHEMA).json(f"{self.root}/_markers/{zone}/*")
-            rows = events.collect()
-        except Exception as err:  # no marker written yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return {}
-            raise
+        if not path_exists(self.spark, f"{self.root}/_markers/{zone}"):
+            return {}
+        rows = self.spark.read.schema(MARKER_SCHEMA).json(f"{self.root}/_markers/{zone}/*").collect()
         latest = {}
         for r in rows:
             if r.day not in latest or r.seq > latest[r.day].seq:
@@ -97,20 +94,15 @@ class Store:
     def read_days(self, zone: str, table: str, days: dict, schema: T.StructType) -> DataFrame:
         """Rows of ``table`` for the given ``{day: run}``, with ``load_date``.
 
-        Days of one run are read in one scan with partition pruning.
+        Days of one run are read in one scan with partition pruning.  A run
+        whose folder is missing is an error.
         """
         by_run = {}
         for day, run in days.items():
             by_run.setdefault(run, []).append(day)
         parts = []
         for run, run_days in by_run.items():
-            base = self.path(run, table)
-            try:
-                df = self.spark.read.schema(schema).parquet(base)
-            except Exception as err:
-                if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                    continue
-                raise
+            df = self.spark.read.schema(schema).parquet(self.path(run, table))
             parts.append(df.where(F.col("load_date").isin(*[_to_date(d) for d in run_days])))
         empty = self.spark.createDataFrame([], schema)
         out = empty

@@ -20,13 +20,16 @@ CSV_OPTIONS = {
     "nullValue": "",
     "emptyValue": '""',
     "encoding": "UTF-8",
-    "multiLine": "false",
+    "multiLine": "true",
 }
 # On read, an unquoted empty field is NULL and a quoted "" is ''.  Spark
 # compares every parsed value with ``nullValue``, so that option must be a
 # text that never occurs (NUL); the parser still maps bare empties to NULL.
 READ_OPTIONS = dict(CSV_OPTIONS, emptyValue="", nullValue="\u0000")
 
+# Values may hold line breaks, so a file is read by one task: this bounds its size.
+MAX_LINES_PER_FILE = 500_000
+
 RAW_COLUMNS = ["file_name", "line_no", "received_at"] + EXTRACT_FIELDS
 RAW_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in RAW_COLUMNS]
                           + [T.StructField("load_date", T.DateType())])
@@ -51,7 +54,7 @@ def write_raw(extract: DataFrame, path: str) -> None:
         "file_name", F.col("line_no").cast("string").alias("line_no"),
         F.col("received_at").cast("string").alias("received_at"), *EXTRACT_FIELDS, "load_date")
     (cluster_by(rows, "load_date").write.mode("errorifexists").partitionBy("load_date")
-     .options(**CSV_OPTIONS).csv(path))
+     .option("maxRecordsPerFile", MAX_LINES_PER_FILE).options(**CSV_OPTIONS).csv(path))
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:

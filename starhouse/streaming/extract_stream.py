@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from starhouse.functions.convert import convert
 from starhouse.operators import extract
@@ -167,63 +165,54 @@ def late_rows(spark: SparkSession, root: str) -> DataFrame:
     return Ledger(spark, root).read("late", EXTRACT_SCHEMA)
 
 
-# ---- de-duplication with bounded memory -----------------------------------------------
+# ---- de-duplication -------------------------------------------------------------------
 
 CONTENT_COLUMNS = [c for c in LINE_COLUMNS if c != "received_at"]
-DEDUP_STATE = T.StructType([T.StructField("last_ms", T.LongType())])
+ARRIVAL_SCHEMA = T.StructType([T.StructField("content", T.StringType()), T.StructField("received_at", T.TimestampNTZType())])
 
 
-def _keep_first_copies(memory_days: int):
-    memory_ms = memory_days * 86_400_000
+def dedup_batches(root: str, memory_days: int = 10):
+    """foreachBatch function: keep the lines of which no copy (all columns but
+    ``received_at`` equal) was received at most ``memory_days`` earlier.
 
-    def keep(key, frames, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        last = state.get[0] if state.exists else None
-        kept = []
-        for pdf in frames:
-            pdf = pdf.sort_values("_event_ms", kind="stable").reset_index(drop=True)
-            ms = pdf["_event_ms"].astype("int64").tolist()
-            rows = []
-            for i, t in enumerate(ms):
-                if last is None or t - last > memory_ms:
-                    rows.append(i)
-                last = t
-            if rows:
-                kept.append(pdf.iloc[rows])
-        state.update((last,))
-        state.setTimeoutTimestamp(last + memory_ms + 1)
-        if kept:
-            yield pd.concat(kept, ignore_index=True)[LINE_COLUMNS]
-
-    return keep
-
-
-def dedup_stream(stream: DataFrame, memory_days: int = 10, lateness: str = "1 hour") -> DataFrame:
-    """Drop lines whose copy (all columns but ``received_at`` equal) arrived at
-    most ``memory_days`` earlier.
-
-    State is one timestamp per distinct line content and is removed by an
-    event-time timeout ``memory_days`` after the content's last arrival, so
-    memory holds only lines seen within the window.
+    A line is known by a digest of its content.  Within a batch the copy before
+    it is looked up in order of receipt; earlier batches are asked for the
+    digests received in the days before the batch's oldest line.  Lines that
+    arrive out of order are judged by their own time of receipt.
     """
-    timed = stream.withColumns({
-        "_event": F.col("received_at").cast("timestamp"),
-        "_event_ms": F.floor(F.unix_micros(F.col("received_at").cast("timestamp")) / 1000).cast("long"),
-    })
-    return (timed.withWatermark("_event", lateness)
-            .groupBy(*CONTENT_COLUMNS)
-            .applyInPandasWithState(_keep_first_copies(memory_days), EXTRACT_SCHEMA, DEDUP_STATE,
-                                    "append", GroupStateTimeout.EventTimeTimeout))
+    memory = F.expr(f"interval {int(memory_days)} days")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        ledger = Ledger(spark, root)
+        if batch_id in ledger.committed():
+            return
+        attempt = ledger.new_attempt(batch_id)
+        content = F.sha2(F.to_json(F.struct(*CONTENT_COLUMNS), {"ignoreNullFields": "false"}), 256)
+        lines = batch.select(*LINE_COLUMNS, content.alias("content"))
+        oldest = lines.agg(F.min("received_at")).first()[0]
+        before = F.lag("received_at").over(Window.partitionBy("content").orderBy("received_at"))
+        lines_once = lines.withColumn("_before", before).where(
+            F.col("_before").isNull() | (F.col("_before") < F.col("received_at") - memory))
+        earlier = (ledger.read("arrivals", ARRIVAL_SCHEMA).where(F.col("received_at") >= F.lit(oldest).cast("timestamp_ntz") - memory)
+                   .select(F.col("content").alias("_content"), F.col("received_at").alias("_at")))
+        copy = ((F.col("content") == F.col("_content")) & (F.col("_at") <= F.col("received_at"))
+                & (F.col("_at") >= F.col("received_at") - memory))
+        kept = lines_once.join(earlier, copy, "left_anti").select(*LINE_COLUMNS)
+        kept.write.mode("errorifexists").parquet(ledger.path("kept", attempt))
+        (lines.select("content", "received_at").distinct().write.mode("errorifexists")
+         .parquet(ledger.path("arrivals", attempt)))
+        ledger.commit(batch_id, attempt)
 
+    return process
 
-def stream_dedup_extract(spark: SparkSession, source_dir: str, output_dir: str, checkpoint: str,
-                         files_per_batch: int = 1, memory_days: int = 10, available_now: bool = True):
-    """Start de-duplicating arriving files into Parquet at ``output_dir``."""
-    kept = dedup_stream(read_arrivals(spark, source_dir, files_per_batch), memory_days)
-    writer = (kept.writeStream.format("parquet").option("path", output_dir)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
 
+def deduplicated_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The lines kept so far."""
+    return Ledger(spark, root).read("kept", EXTRACT_SCHEMA)
+
+
+def stream_dedup_extract(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
+                         files_per_batch: int = 1, memory_days: int = 10, available_now: bool = True):
+    """Start de-duplicating arriving files; ``deduplicated_rows`` reads the result."""
+    return _run(read_arrivals(spark, source_dir, files_per_batch), dedup_batches(root, memory_days), checkpoint, available_now)

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starhouse.session import path_exists
+
 LEDGER_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType()),
     T.StructField("seq", T.LongType()),
@@ -29,12 +31,9 @@ class Ledger:
 
     def committed(self) -> dict:
         """``{batch_id: attempt}``; one small record per micro-batch."""
-        try:
-            rows = self.spark.read.schema(LEDGER_SCHEMA).json(f"{self.root}/_ledger/*").collect()
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return {}
-            raise
+        if not path_exists(self.spark, f"{self.root}/_ledger"):
+            return {}
+        rows = self.spark.read.schema(LEDGER_SCHEMA).json(f"{self.root}/_ledger/*").collect()
         out = {}
         for r in sorted(rows, key=lambda r: r.seq):
             out[r.batch_id] = r.attempt
@@ -55,13 +54,8 @@ class Ledger:
     def read(self, table: str, schema: T.StructType) -> DataFrame:
         """All committed rows of ``table``: one scan pruned to committed attempts."""
         attempts = list(self.committed().values())
-        if not attempts:
+        if not attempts or not path_exists(self.spark, f"{self.root}/tables/{table}"):
             return self.spark.createDataFrame([], schema)
         full = T.StructType(list(schema.fields) + [T.StructField("attempt", T.StringType())])
-        try:
-            df = self.spark.read.schema(full).parquet(f"{self.root}/tables/{table}")
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return self.spark.createDataFrame([], schema)
-            raise
+        df = self.spark.read.schema(full).parquet(f"{self.root}/tables/{table}")
         return df.where(F.col("attempt").isin(*attempts)).select(*schema.names)

@@ -3,6 +3,7 @@
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from starhouse.plans import loads
@@ -125,3 +126,20 @@ def test_first_load_keys_are_null_only_for_null_tuples(spark):
     assert joined.where("customer_fk IS NULL").count() == null_customer
     assert joined.where("status_fk IS NULL").count() == valid.where("status IS NULL").count()
     assert joined.select("sales_sk").distinct().count() == fact.count()
+
+
+def test_a_refused_reload_leaves_the_loaded_days(spark):
+    wh, days = fresh(), [dt.date(2024, 1, 1), dt.date(2024, 1, 2)]
+    store = Store(spark, wh, SMALL)
+    store.commit_days(loads.ZONE, days, "run", {d: {"calendar": ["2022-01-01", "2023-01-02"]} for d in days})
+    for job in (loads.resume_daily_load, loads.reload_latest_day):
+        with pytest.raises(ValueError, match="already loaded"):
+            job(spark, SMALL, days[0], warehouse_dir=wh)
+        assert sorted(store.committed(loads.ZONE)) == days
+
+
+def test_a_committed_run_without_its_folder_is_an_error(spark):
+    store = Store(spark, fresh(), SMALL)
+    assert store.committed("days") == {}
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        store.read_days("days", "fact_sales", {dt.date(2024, 1, 1): "gone"}, FACT_SCHEMA).count()

@@ -103,7 +103,16 @@ def test_dedup_stream_equals_brute_force(spark):
     ]
     write_files(spark, rows, f"{base}/in")
     xs.stream_dedup_extract(spark, f"{base}/in", f"{base}/out", f"{base}/ckpt").awaitTermination()
-    got = sorted(tuple(r) for r in spark.read.schema(EXTRACT_SCHEMA).parquet(f"{base}/out").collect())
+    got = sorted(tuple(r) for r in xs.deduplicated_rows(spark, f"{base}/out").collect())
     want = sorted(tuple(r) for r in brute_force_dedup(all_rows(spark, rows)).collect())
     assert got == want
     assert [r[3] for r in got if r[0] == "a.csv"] == [T(2024, 1, 1), T(2024, 1, 29)]
+
+
+def test_a_late_line_that_copies_nothing_is_kept(spark):
+    base = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    rows = [[line("a.csv", 2, D1, T(2024, 1, 20))], [line("b.csv", 2, D1, T(2024, 1, 25))],
+            [line("c.csv", 2, D1, T(2024, 1, 3)), line("a.csv", 2, D1, T(2024, 1, 30))]]
+    write_files(spark, rows, f"{base}/in")
+    xs.stream_dedup_extract(spark, f"{base}/in", f"{base}/out", f"{base}/ckpt").awaitTermination()
+    assert sorted(r.file_name for r in xs.deduplicated_rows(spark, f"{base}/out").collect()) == ["a.csv", "b.csv", "c.csv"]

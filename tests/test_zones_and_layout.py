@@ -15,7 +15,7 @@ SMALL = tables("sf0.001")
 
 def test_raw_zone_round_trip_keeps_every_value(spark):
     # made up for the test: awkward text values
-    values = ['He said "hi", then left', "  padded  ", "", None, "\\N", "NA", "NULL", "Ünïcødé, ok"]
+    values = ['He said "hi", then left', "  padded  ", "", None, "\\N", "NA", "NULL", "Ünïcødé, ok", "two\nlines", "a\rb", "c\r\nd, e"]
     rows = []
     for i, v in enumerate(values):
         fields = [v] * 18
