@@ -124,7 +124,8 @@ def learn_languages(docs: DataFrame, order: int = 4, docs_per_language: int = 50
     known = docs.select("doc_id", "text", "lang").where("doc_id is not null and text is not null and lang is not null")
     sizes = known.groupBy("lang").count()
     share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / F.lit(float(1 << 20))
-    sample = known.join(sizes, "lang").where(share < F.lit(float(docs_per_language)) / F.col("count"))
+    # one row per language, as the trees have; texts are sampled where they are read
+    sample = known.join(F.broadcast(sizes), "lang").where(share < F.lit(float(docs_per_language)) / F.col("count"))
 
     def count(batches):
         words, grams = {}, Counter()
