@@ -150,23 +150,31 @@ CHANGE_COLUMNS = ["customer_name", "city", "country", "territory", "contact_last
                   "contact_firstname"]
 
 
-def customer_change_log(dim: DataFrame) -> DataFrame:
-    """Every attribute change between consecutive versions of a customer."""
-    w = Window.partitionBy("customer_id").orderBy("start_date", "customer_pk")
-    prev = dim.select("customer_id", "customer_pk", "start_date", *CHANGE_COLUMNS,
-                      F.lag("customer_pk").over(w).alias("old_pk"),
-                      *[F.lag(c).over(w).alias("_old_" + c) for c in CHANGE_COLUMNS])
+def _change_log(dim: DataFrame, key: str, pk: str, columns: list) -> DataFrame:
+    """One row per column that differs between consecutive versions of a key; values as text."""
+    w = Window.partitionBy(key).orderBy("start_date", pk)
+    prev = dim.select(key, pk, "start_date", *columns, F.lag(pk).over(w).alias("old_pk"),
+                      *[F.lag(c).over(w).alias("_old_" + c) for c in columns])
     changes = F.array(*[
         F.when(~F.col(c).eqNullSafe(F.col("_old_" + c)),
-               F.struct(F.lit(c).alias("column_name"), F.col("_old_" + c).alias("old_value"),
-                        F.col(c).alias("new_value")))
-        for c in CHANGE_COLUMNS])
+               F.struct(F.lit(c).alias("column_name"), F.col("_old_" + c).cast("string").alias("old_value"),
+                        F.col(c).cast("string").alias("new_value")))
+        for c in columns])
     exploded = (prev.where(F.col("old_pk").isNotNull())
-                .select("customer_id", F.col("start_date").alias("changed_on"), "old_pk",
-                        F.col("customer_pk").alias("new_pk"), F.explode(changes).alias("_c"))
+                .select(key, F.col("start_date").alias("changed_on"), "old_pk",
+                        F.col(pk).alias("new_pk"), F.explode(changes).alias("_c"))
                 .where(F.col("_c").isNotNull()))
-    return exploded.select("customer_id", "changed_on", "old_pk", "new_pk", "_c.column_name",
-                           "_c.old_value", "_c.new_value")
+    return exploded.select(key, "changed_on", "old_pk", "new_pk", "_c.column_name", "_c.old_value", "_c.new_value")
+
+
+def customer_change_log(dim: DataFrame) -> DataFrame:
+    """Every attribute change between consecutive versions of a customer."""
+    return _change_log(dim, "customer_id", "customer_pk", CHANGE_COLUMNS)
+
+
+def product_change_log(dim: DataFrame) -> DataFrame:
+    """Every line or price change between consecutive versions of a product code."""
+    return _change_log(dim, "product_code", "product_pk", ["product_line", "suggested_retail_price", "price_each"])
 
 
 def repair_customer_history(dim: DataFrame) -> DataFrame:

@@ -30,9 +30,12 @@ def with_failing_field(extract: DataFrame) -> DataFrame:
 
 
 def validate(extract: DataFrame) -> DataFrame:
-    """Each distinct line that fails conversion, with its first failing field."""
-    checked = with_failing_field(delivered_once(extract))
-    return checked.where(F.col("field").isNotNull()).select("load_date", "file_name", "line_no", "field")
+    """Each distinct line that fails conversion, with its first failing field.
+
+    Only failing lines are shuffled to find the repeated ones.
+    """
+    failing = extract.select(*LINE_COLUMNS).where(F.coalesce(*[F.when(~field_ok(f), F.lit(f)) for f in EXTRACT_FIELDS]).isNotNull())
+    return with_failing_field(failing.distinct()).select("load_date", "file_name", "line_no", "field")
 
 
 def split_valid(extract: DataFrame, once: bool = True):

@@ -67,13 +67,13 @@ def sales_by_month_country(staging: DataFrame) -> DataFrame:
 
 
 def sales_rollup(fact: DataFrame) -> DataFrame:
-    """Month, quarter, year and grand totals in one grouping-sets pass."""
+    """Month, quarter, year and grand totals; facts are summed by month before they are rolled up."""
     key = F.col("order_date_fk")
-    rows = fact.where(key.isNotNull()).select(
-        key_year(key).alias("year"), key_quarter(key).alias("quarter"),
-        key_month(key).alias("month"), "sales")
-    out = rows.rollup("year", "quarter", "month").agg(
-        F.sum("sales").cast(TOTAL_MONEY).alias("sales"), F.count(F.lit(1)).alias("lines"),
+    months = fact.where(key.isNotNull()).groupBy(
+        key_year(key).alias("year"), key_quarter(key).alias("quarter"), key_month(key).alias("month")).agg(
+        F.sum("sales").alias("sales"), F.count(F.lit(1)).alias("lines"))
+    out = months.rollup("year", "quarter", "month").agg(
+        F.sum("sales").cast(TOTAL_MONEY).alias("sales"), F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"),
         F.grouping_id().alias("_gid"))
     level = (F.when(F.col("_gid") == 0, 3).when(F.col("_gid") == 1, 2)
              .when(F.col("_gid") == 3, 1).otherwise(0))
@@ -130,14 +130,13 @@ def order_totals(staging: DataFrame) -> DataFrame:
 
 
 def new_customers_per_month(staging: DataFrame) -> DataFrame:
+    """Sums per customer and month come first, so a customer with very many lines is a few rows afterwards."""
     rows = staging.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
-    rows = rows.select("customer_id", F.trunc("order_date", "month").alias("month"), "sales")
-    firsts = rows.groupBy("customer_id").agg(F.min("month").alias("month"))
-    first_sales = rows.join(firsts, ["customer_id", "month"])
-    per_customer = first_sales.groupBy("customer_id", "month").agg(F.sum("sales").alias("_s"))
-    return per_customer.groupBy("month").agg(
+    monthly = rows.groupBy("customer_id", F.trunc("order_date", "month").alias("month")).agg(F.sum("sales").alias("_s"))
+    first = monthly.groupBy("customer_id").agg(F.min(F.struct("month", "_s")).alias("_first"))
+    return first.groupBy(F.col("_first.month").alias("month")).agg(
         F.count(F.lit(1)).alias("customers"),
-        F.coalesce(F.sum("_s"), F.lit(0)).cast(TOTAL_MONEY).alias("first_sales"))
+        F.coalesce(F.sum("_first._s"), F.lit(0)).cast(TOTAL_MONEY).alias("first_sales"))
 
 
 def product_line_share(staging: DataFrame) -> DataFrame:
@@ -232,3 +231,53 @@ def fact_reconcile(staging: DataFrame, fact: DataFrame) -> DataFrame:
         F.coalesce("fact_sales", F.lit(0)).cast(TOTAL_MONEY).alias("fact_sales"),
         F.coalesce("missing", F.lit(0)).cast("long").alias("missing"))
 
+
+def sales_by_month_country_status(fact: DataFrame, dim_customers: DataFrame, dim_status: DataFrame) -> DataFrame:
+    """Sales, quantity and lines per order month, customer country and status.
+
+    Facts are summed per month and key before the lookups, so hot customers
+    do not weigh on the joins.  A missing key or dimension row gives NULL.
+    """
+    sums = fact.groupBy((F.col("order_date_fk") / 100).cast("int").alias("_month"), "customer_fk", "status_fk").agg(
+        F.sum("sales").alias("_sales"), F.sum("quantity_ordered").alias("_quantity"), F.count(F.lit(1)).alias("_lines"))
+    countries = dim_customers.select(F.col("customer_pk").alias("customer_fk"), F.rtrim("country").alias("country"))
+    statuses = dim_status.select(F.col("status_pk").alias("status_fk"), F.rtrim("status").alias("status"))
+    named = sums.join(countries, "customer_fk", "left").join(statuses, "status_fk", "left")
+    return named.groupBy((F.col("_month") / 100).cast("int").alias("year"), (F.col("_month") % 100).alias("month"), "country", "status").agg(
+        F.coalesce(F.sum("_sales"), F.lit(0)).cast(TOTAL_MONEY).alias("sales"),
+        F.coalesce(F.sum("_quantity"), F.lit(0)).alias("quantity"), F.sum("_lines").alias("lines"))
+
+
+def versions_per_day(history: DataFrame, days: DataFrame) -> DataFrame:
+    """(load_date, opened, closed) for each of ``days``, from a merged type 2 history."""
+    opened = history.select(F.col("loaded_on").alias("load_date"), F.lit(1).alias("opened"), F.lit(0).alias("closed"))
+    closed = history.select(F.col("closed_on").alias("load_date"), F.lit(0).alias("opened"), F.lit(1).alias("closed"))
+    changes = opened.unionByName(closed).groupBy("load_date").agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+    return days.join(changes, "load_date", "left").select(
+        "load_date", F.coalesce("opened", F.lit(0)).cast("long").alias("opened"), F.coalesce("closed", F.lit(0)).cast("long").alias("closed"))
+
+
+def sales_then_and_now(staging: DataFrame) -> DataFrame:
+    """Sales per city as each line was delivered and by its customer's latest known city.
+
+    Lines are summed per customer and place first.  Customers without a known
+    city, and lines without a customer, keep their own place.
+    """
+    place = F.struct(F.rtrim("country").alias("country"), F.rtrim("city").alias("city"))
+    known = F.col("country").isNotNull() & F.col("city").isNotNull()
+    sums = staging.groupBy("customer_id", place.alias("then")).agg(
+        F.sum("sales").alias("sales"), F.max(F.when(known, F.struct("load_date", "sales_sk"))).alias("seen"))
+    latest = (sums.where("customer_id is not null and seen is not null").groupBy("customer_id")
+              .agg(F.max_by("then", "seen").alias("now")))
+    placed = sums.join(latest, "customer_id", "left").select("then", F.coalesce("now", "then").alias("now"), "sales")
+    sides = placed.select(F.explode(F.array(
+        F.struct(F.col("then").alias("place"), F.col("sales").alias("then"), F.lit(None).alias("now")),
+        F.struct(F.col("now").alias("place"), F.lit(None).alias("then"), F.col("sales").alias("now")))).alias("side")).select("side.*")
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast(TOTAL_MONEY)
+    return (sides.groupBy("place.country", "place.city").agg(total("then").alias("sales_then"), total("now").alias("sales_now")))
+
+
+def quarantine_summary(failing: DataFrame) -> DataFrame:
+    """Quarantined lines (``extract.validate``) per load date, file and failing field."""
+    return failing.groupBy("load_date", "file_name", "field").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("line_no").alias("first_line"))

@@ -157,6 +157,21 @@ def customer_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- dimension reads ----------------------------------------------------------------
 
+def product_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line and price changes between consecutive versions of each product code."""
+    return audits.product_change_log(Tables(spark, tables_dir).dim_products)
+
+
+def sales_then_and_now(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged sales per city, by the customers' places then and now."""
+    return reports.sales_then_and_now(Tables(spark, tables_dir).staging_sales)
+
+
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failing extract lines per load date, file and field, to chase suppliers of bad files."""
+    return reports.quarantine_summary(extract.validate(Tables(spark, tables_dir).sales_extract))
+
+
 def dim_customers_as_of(spark: SparkSession, tables_dir: str, at: str = "2022-06-30") -> DataFrame:
     """Customer versions valid on ``at``: start_date <= at < end_date."""
     dim = Tables(spark, tables_dir).dim_customers
