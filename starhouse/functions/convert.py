@@ -58,12 +58,6 @@ def convert(raw: Column, column: str) -> tuple[Column, Column]:
     return value, ok
 
 
-def converted_columns(prefix: str = "") -> list[Column]:
-    """The 18 staging columns converted from the extract fields."""
-    return [convert(F.col(prefix + f), FIELD_TO_COLUMN[f])[0].alias(FIELD_TO_COLUMN[f])
-            for f in EXTRACT_FIELDS]
-
-
 def field_ok(field: str) -> Column:
     return convert(F.col(field), FIELD_TO_COLUMN[field])[1]
 
@@ -89,10 +83,3 @@ def checked_columns() -> list[Column]:
 def first_failing_flag() -> Column:
     """First failing field from the ``_ok_<field>`` flags of ``checked_columns``."""
     return F.coalesce(*[F.when(~F.col("_ok_" + f), F.lit(f)) for f in EXTRACT_FIELDS])
-
-
-def line_is_valid() -> Column:
-    ok = None
-    for f in EXTRACT_FIELDS:
-        ok = field_ok(f) if ok is None else ok & field_ok(f)
-    return ok

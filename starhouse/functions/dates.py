@@ -43,10 +43,6 @@ def is_weekday(d: Column) -> Column:
     return ~F.dayofweek(d).isin(1, 7)
 
 
-def add_days(d: Column, n: int) -> Column:
-    return F.date_add(d, n)
-
-
 def key_year(key: Column) -> Column:
     return F.floor(key / 10000).cast("int")
 
@@ -101,7 +97,3 @@ def calendar_columns(dates: DataFrame) -> DataFrame:
         F.year(d).cast("int").alias("year"),
         is_weekday(d).alias("is_weekday"),
     )
-
-
-def whole_years(first: _dt.date, last: _dt.date) -> tuple[_dt.date, _dt.date]:
-    return _dt.date(first.year, 1, 1), _dt.date(last.year, 12, 31)

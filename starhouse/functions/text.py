@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from starhouse.schemas import NOT_SPECIFIED
 
 
-def strip_trailing(c: Column) -> Column:
-    """Drop trailing blanks; the warehouse compares text ignoring them."""
-    return F.rtrim(c)
-
-
 def default_blank(c: Column, label: str = NOT_SPECIFIED) -> Column:
     """Empty text becomes ``label``; NULL stays NULL."""
     return F.when(c == "", F.lit(label)).otherwise(c)
@@ -24,8 +19,3 @@ def blank_tokens(c: Column, tokens) -> Column:
     if not tokens:
         return c
     return F.when(c.isin(tokens), F.lit("")).otherwise(c)
-
-
-def same_text(a: Column, b: Column) -> Column:
-    """Equality ignoring trailing blanks; NULL matches nothing."""
-    return F.rtrim(a) == F.rtrim(b)

@@ -9,6 +9,7 @@ from pyspark.sql.window import Window
 from starhouse.functions.dates import as_date
 from starhouse.functions.text import default_blank
 from starhouse.operators.keys import assign_keys, max_value
+from starhouse.sources.scratch import materialize
 from starhouse.schemas import CUSTOMERS, OPEN_END, DimensionSpec
 
 
@@ -90,11 +91,14 @@ def latest_open(dim: DataFrame, key: str, pk: str) -> DataFrame:
             .where(F.col(pk) == F.col("_max")).drop("_max"))
 
 
-def expire_latest(dim: DataFrame, staging: DataFrame, spec: DimensionSpec) -> DataFrame:
+def expire_latest(dim: DataFrame, staging: DataFrame, spec: DimensionSpec, ignore_blanks: bool = False) -> DataFrame:
     """Clear ``is_current`` on the newest open row of every staged key,
-    changed or not; the end date stays open (the literal update rule)."""
+    changed or not; the end date stays open (the literal update rule).
+    Text keys compare exactly, or without trailing blanks if ``ignore_blanks``."""
     key, pk = spec.business_key, spec.pk
-    targets = (latest_open(dim, key, pk).join(staged_keys(staging, key), key, "left_semi")
+    compared = (F.rtrim(key) if ignore_blanks and key in spec.text_columns else F.col(key)).alias(key)
+    targets = (latest_open(dim.select(compared, pk, "end_date"), key, pk)
+               .join(staged_keys(staging.select(compared), key), key, "left_semi")
                .select(F.col(pk).alias("_pk")).withColumn("_expire", F.lit(True)))
     out = dim.join(targets, dim[pk] == targets["_pk"], "left")
     return out.select(*[
@@ -133,7 +137,7 @@ def load_literal(dim: DataFrame, staging: DataFrame, spec: DimensionSpec, load_d
     Returns ``(dimension afterwards, refused tuples holding a NULL)``.
     """
     territory = spec is CUSTOMERS
-    expired = expire_latest(dim, staging, spec).cache()
+    expired = materialize(expire_latest(dim, staging, spec, ignore_blanks=True))
     members = distinct_members(staging, spec, territory_default=territory, with_lines=False)
     refused = members.where(has_null(spec.tracked))
     candidates = unmatched_members(members.where(~has_null(spec.tracked)), expired, spec,

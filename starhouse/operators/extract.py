@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.functions.convert import checked_columns, field_ok, first_failing_flag
+from starhouse.functions.convert import checked_columns, field_ok, first_failing_field, first_failing_flag
 from starhouse.sources.scratch import materialize
 from starhouse.functions.dates import parse_ymd
 from starhouse.functions.text import blank_tokens
@@ -34,7 +34,7 @@ def validate(extract: DataFrame) -> DataFrame:
 
     Only failing lines are shuffled to find the repeated ones.
     """
-    failing = extract.select(*LINE_COLUMNS).where(F.coalesce(*[F.when(~field_ok(f), F.lit(f)) for f in EXTRACT_FIELDS]).isNotNull())
+    failing = extract.select(*LINE_COLUMNS).where(first_failing_field().isNotNull())
     return with_failing_field(failing.distinct()).select("load_date", "file_name", "line_no", "field")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from starhouse.functions.dates import date_key, date_key_within
 from starhouse.functions.text import default_blank
@@ -34,13 +35,6 @@ def lookup_dates(lines: DataFrame, start=DEFAULT_CALENDAR_START, end=DEFAULT_CAL
                               "ship_date_fk": date_key_within(F.col("ship_date"), start, end)})
 
 
-def _spread_nulls(null_tuple, row_key: str):
-    """Extra join key: 0 for lines that can match, a per-line hash for lines
-    holding a NULL (which match nothing anyway).  Hash partitioning then
-    spreads those lines instead of sending them all to one partition."""
-    return F.when(null_tuple, F.xxhash64(F.col(row_key))).otherwise(F.lit(0).cast("long"))
-
-
 def lookup_member(lines: DataFrame, dim: DataFrame, spec: DimensionSpec, fk: str,
                   territory_default: bool = True) -> DataFrame:
     """Left lookup of ``fk`` on every tracked column (text ignoring trailing
@@ -48,45 +42,47 @@ def lookup_member(lines: DataFrame, dim: DataFrame, spec: DimensionSpec, fk: str
 
     The join keys are plain columns, so the planner hash-partitions or (when
     adaptive execution measures the dimension side as small) broadcasts
-    them; a hot member's partition is split by adaptive skew handling, and
-    lines holding a NULL are spread by an extra salt key.
+    them; adaptive skew handling splits the partition of a hot member and that
+    of the lines holding a NULL.
     """
     keyed = lines.select("*", *line_member(spec, territory_default))
     member_cols = ["_m_" + c for c in spec.tracked]
-    null_tuple = F.lit(False)
-    for c in member_cols:
-        null_tuple = null_tuple | F.col(c).isNull()
-    keyed = keyed.withColumn("_spread", _spread_nulls(null_tuple, "sales_sk"))
-    dim_side = dim.select(F.col(spec.pk).alias(fk), F.lit(0).cast("long").alias("_d_spread"),
-                          *[(F.rtrim(c) if c in spec.text_columns else F.col(c)).alias("_d_" + c)
-                            for c in spec.tracked])
-    cond = [keyed["_spread"] == dim_side["_d_spread"]] + [keyed["_m_" + c] == dim_side["_d_" + c]
-                                                          for c in spec.tracked]
+    dim_side = dim.select(F.col(spec.pk).alias(fk), *[(F.rtrim(c) if c in spec.text_columns else F.col(c)).alias("_d_" + c)
+                          for c in spec.tracked])
+    cond = [keyed["_m_" + c] == dim_side["_d_" + c] for c in spec.tracked]
     joined = keyed.join(dim_side, cond, "left")
-    return joined.drop("_spread", "_d_spread", *member_cols, *["_d_" + c for c in spec.tracked])
+    return joined.drop(*member_cols, *["_d_" + c for c in spec.tracked])
+
+
+def disjoint_versions(dim_customers: DataFrame) -> DataFrame:
+    """(member, customer_pk, since, until): periods of a customer that never overlap.
+
+    Stored versions may overlap.  In each period between two neighbouring
+    start or end dates, the version with the latest start, then the largest
+    key, counts.
+    """
+    versions = dim_customers.where("customer_id is not null and start_date < end_date").select(
+        F.col("customer_id").alias("member"), "customer_pk", "start_date", "end_date")
+    turns = versions.select("member", F.explode(F.array("start_date", "end_date")).alias("since")).distinct()
+    periods = turns.withColumn("until", F.lead("since").over(Window.partitionBy("member").orderBy("since")))
+    return (periods.join(versions, "member").where("start_date <= since and since < end_date")
+            .groupBy("member", "since", "until").agg(F.max(F.struct("start_date", "customer_pk")).alias("_best"))
+            .select("member", F.col("_best.customer_pk").alias("customer_pk"), "since", "until"))
 
 
 def point_in_time_customers(staging: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """The customer version valid on each line's order date (start <= d < end,
     any flag); the latest start, then the largest key, wins.
 
-    An equi-join on the customer with the interval test as a join condition;
-    the best version is picked per (customer, line), which the join's own
-    partitioning already groups.  Lines without a customer or date are
-    spread by a salt key instead of meeting in one partition.
+    Overlaps are resolved among the versions, so a line meets at most one
+    period.  No step follows the join, which lets adaptive execution split
+    the partition of a hot customer or of the lines without one.
     """
     lines = staging.select("sales_sk", "customer_id", "order_date")
-    unknown = F.col("customer_id").isNull() | F.col("order_date").isNull()
-    lines = lines.withColumn("_spread", _spread_nulls(unknown, "sales_sk"))
-    versions = dim_customers.select(F.col("customer_id").alias("_cid"), F.lit(0).cast("long").alias("_d_spread"),
-                                    "customer_pk", "start_date", "end_date")
-    cond = ((lines["customer_id"] == versions["_cid"]) & (lines["_spread"] == versions["_d_spread"])
-            & (versions["start_date"] <= lines["order_date"])
-            & (lines["order_date"] < versions["end_date"]))
-    joined = lines.join(versions, cond, "left")
-    best = joined.groupBy("customer_id", "_spread", "sales_sk").agg(
-        F.max(F.struct("start_date", "customer_pk")).alias("_best"))
-    return best.select("sales_sk", F.col("_best.customer_pk").cast("long").alias("customer_fk"))
+    periods = disjoint_versions(dim_customers)
+    valid = ((lines["customer_id"] == periods["member"]) & (periods["since"] <= lines["order_date"])
+             & (lines["order_date"] < periods["until"]))
+    return lines.join(periods, valid, "left").select("sales_sk", F.col("customer_pk").cast("long").alias("customer_fk"))
 
 
 def lookup_status(lines: DataFrame, dim_status: DataFrame) -> DataFrame:
@@ -159,13 +155,7 @@ def _join_members(lines: DataFrame, keys: DataFrame, spec: DimensionSpec, fk: st
                   territory_default: bool) -> DataFrame:
     keyed = lines.select("*", *line_member(spec, territory_default))
     member_cols = ["_m_" + c for c in spec.tracked]
-    null_tuple = F.lit(False)
-    for c in member_cols:
-        null_tuple = null_tuple | F.col(c).isNull()
-    keyed = keyed.withColumn("_spread", _spread_nulls(null_tuple, "sales_sk"))
-    side = keys.select(F.col("load_date").alias("_d_day"), F.lit(0).cast("long").alias("_d_spread"),
-                       F.col(spec.pk).alias(fk), *[F.col(c).alias("_d_" + c) for c in spec.tracked])
-    cond = ([keyed["load_date"] == side["_d_day"], keyed["_spread"] == side["_d_spread"]]
-            + [keyed["_m_" + c] == side["_d_" + c] for c in spec.tracked])
+    side = keys.select(F.col("load_date").alias("_d_day"), F.col(spec.pk).alias(fk), *[F.col(c).alias("_d_" + c) for c in spec.tracked])
+    cond = [keyed["load_date"] == side["_d_day"]] + [keyed["_m_" + c] == side["_d_" + c] for c in spec.tracked]
     joined = keyed.join(side, cond, "left")
-    return joined.drop("_d_day", "_spread", "_d_spread", *member_cols, *["_d_" + c for c in spec.tracked])
+    return joined.drop("_d_day", *member_cols, *["_d_" + c for c in spec.tracked])

@@ -255,10 +255,12 @@ def stage_extract(spark: SparkSession, tables_dir: str, warehouse_dir: str | Non
     stored ones; failing lines quarantined with their first failing field."""
     store = Store(spark, warehouse_dir, tables_dir)
     run = store.new_run()
+    lines = read_table(spark, tables_dir, "sales_extract")
     first_key = max_value(read_table(spark, tables_dir, "staging_sales"), "sales_sk")
-    staged, quarantine = extract.stage(read_table(spark, tables_dir, "sales_extract"), first_key)
+    staged, quarantine = extract.stage(lines, first_key)
     out = zones.write_parquet(staged, store.path(run, "staging_sales"), "load_date")
     zones.write_parquet(quarantine, store.path(run, "quarantine"), "load_date")
-    days = [r[0] for r in out.select("load_date").distinct().collect()]
+    # a date whose corrected lines all fail is replaced too, by no rows
+    days = [r[0] for r in lines.where("load_date is not null").select("load_date").distinct().collect()]
     store.commit_days("stage", days, run)
     return out.select(*STAGED_OUTPUT)

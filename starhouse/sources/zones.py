@@ -78,12 +78,3 @@ def write_parquet(df: DataFrame, path: str, partition_by=None) -> DataFrame:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
-
-
-def write_transformed(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Transformed lines under one folder per load date."""
-    writer = cluster_by(df, "load_date").write.mode("errorifexists").partitionBy("load_date")
-    if fmt == "csv":
-        writer.options(**CSV_OPTIONS).csv(path)
-    else:
-        writer.option("compression", "zstd").format(fmt).save(path)

@@ -86,7 +86,7 @@ def test_customer_history_from_an_empty_warehouse(spark):
     place = ["customer_name", "city", "country", "territory", "contact_lastname", "contact_firstname"]
     last = {}
     for r in valid.select("load_date", "customer_id", *place).distinct().collect():
-        if None not in r:
+        if None not in tuple(r):
             last.setdefault(r.customer_id, {}).setdefault(r.load_date, set()).add((*r[2:5], r.territory or "not specified", *r[6:]))
     current = {}
     for r in history.where("is_current").collect():

@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
 
 from starhouse.operators import dimensions, scd2
 from starhouse.schemas import (CUSTOMERS, DIM_CUSTOMERS_SCHEMA, DIM_PRODUCTS_SCHEMA, OPEN_END,
@@ -164,3 +165,10 @@ def test_a_repeated_current_tuple_gives_one_key_per_day(spark):
     result = scd2.merge(stored, staging(spark, DAY1, [("A", "1.00")]), PRODUCTS)
     assert [(r.product_code, r.product_pk) for r in result.members.collect()] == [("A", 2)]
     assert sorted(r.is_current for r in result.dimension.collect()) == [True, True]
+
+
+def test_literal_load_ignores_trailing_blanks_of_a_stored_code(spark):
+    stored, _ = dimensions.load_literal(spark.createDataFrame([], DIM_PRODUCTS_SCHEMA), staging(spark, DAY1, [("A", "90.00")]), PRODUCTS, DAY1)
+    stored = stored.withColumn("product_code", F.lit("A  "))
+    after, _ = dimensions.load_literal(stored, staging(spark, DAY2, [("A", "95.00")]), PRODUCTS, DAY2)
+    assert [r.is_current for r in after.orderBy("product_pk").collect()] == [False, True]
