@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.llm import decontamination, fuzzy_lines, language, mixing, near_vectors, personal_data, quality, repeated_passages, simhash, token_files
+from starhouse.llm import decontamination, fuzzy_lines, language, mixing, near_vectors, personal_data, quality, repeated_passages, resampling, simhash, token_files
 from starhouse.sources.tables import read_table
 
 #: The id that ends each document in token files.
@@ -79,3 +79,8 @@ def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame
 def documents_without_fuzzy_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which lines of each document are near-copies of an earlier line."""
     return fuzzy_lines.removed_lines(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark texts, and the quarter drawn by that."""
+    return resampling.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
