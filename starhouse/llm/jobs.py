@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.llm import decontamination, fuzzy_lines, language, mixing, near_vectors, personal_data, quality, repeated_passages, resampling, simhash, token_files
+from starhouse.llm import decontamination, fuzzy_lines, language, mixing, near_vectors, personal_data, quality, repeated_passages, resampling, secret_scan, simhash, token_files
 from starhouse.sources.tables import read_table
 
 #: The id that ends each document in token files.
@@ -84,3 +84,9 @@ def documents_without_fuzzy_lines(spark: SparkSession, tables_dir: str) -> DataF
 def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much each document resembles the benchmark texts, and the quarter drawn by that."""
     return resampling.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document has assigned passwords, access keys, long hexadecimal strings or the like."""
+    found = secret_scan.find_secrets(read_table(spark, tables_dir, "documents"))
+    return found.withColumn("base", F.sha2("base", 256)).withColumnRenamed("base", "base_sha256")

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def _grams(word: str, order: int):
@@ -106,7 +105,7 @@ class ContextTrees:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The best language and its probability, all languages being equally likely before."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         bits = self.code_lengths(text)
         best = int(np.argmin(bits))

@@ -49,10 +49,15 @@ def passes_luhn(digits: str) -> bool:
     return (sum(map(int, odd)) + sum(2 * int(d) - 9 * (d > "4") for d in even)) % 10 == 0
 
 
+def _is_byte(digits: str) -> bool:
+    digits = digits.lstrip("0")  # may be thousands of zeros
+    return len(digits) < 4 and int(digits or 0) <= 255
+
+
 def exact_spans(text: str) -> list[tuple[int, int, int]]:
     """(kind number, start, end) of all fixed patterns, by kind and start."""
     spans = [(0, a, b) for a, b in _emails(text)]
-    spans += [(1, *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m.groups())]
+    spans += [(1, *m.span()) for m in _IP.finditer(text) if all(_is_byte(p) for p in m.groups())]
     for m in _CARD.finditer(text):
         digits = _NOT_DIGIT.sub("", m[0])
         if 16 <= len(digits) <= 19 and passes_luhn(digits):
@@ -89,7 +94,8 @@ def _view(text: str, start: int, token: str, exact_starts: np.ndarray) -> tuple[
              1 if introduced else 0,
              2 if number else 0,
              2 if digits < 0.1 or len(value) < 8 else 0)
-    near = len(exact_starts) and np.abs(exact_starts - start).min() < 80
+    next_span = np.searchsorted(exact_starts, start - 79)
+    near = next_span < len(exact_starts) and exact_starts[next_span] < start + 80
     features = (len(value) >= 12, len(value) >= 18, bool(field), digits >= 1 / 3, digits >= 0.9,
                 value == value.upper() or value == value.lower(), introduced, bool(near))
     return sum(v * 3 ** i for i, v in enumerate(votes)), sum(f << i for i, f in enumerate(features))
@@ -97,7 +103,7 @@ def _view(text: str, start: int, token: str, exact_starts: np.ndarray) -> tuple[
 
 def other_tokens(text: str, exact: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int]]:
     """(start, end, votes, features) of tokens with a digit that touch no exact span."""
-    out, starts = [], np.array([a for _, a, _ in exact])
+    out, starts = [], np.sort(np.array([a for _, a, _ in exact], int))
     taken = sorted((a, b) for _, a, b in exact)
     at = 0
     for m in _TOKEN.finditer(text):
@@ -169,5 +175,6 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     private = F.array(*[F.lit(int(f)) for f in sorted(learn_spans(counts))]).cast("array<int>")
     learned = F.transform(F.filter("other", lambda o: F.array_contains(private, o["features"])),
                           lambda o: F.concat_ws(":", F.lit(LEARNED_KIND), o["start"], o["end"]))
-    counted = [F.size(F.filter("kinds", lambda k, i=i: k == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
+    counted = [F.size(F.array_compact(F.transform("kinds", lambda k: F.when(k == number, k)))).cast("long").alias(f"n_{kind}")
+               for number, kind in enumerate(KINDS)]
     return found.select("doc_id", *counted, "base", F.concat_ws(",", F.nullif("base", F.lit("")), learned).alias("spans"))

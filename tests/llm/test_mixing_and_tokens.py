@@ -50,11 +50,20 @@ def test_mix_meets_targets(spark):
     assert mixing.mix_sources(no_documents(spark)).count() == 0
 
 
-def test_quotas_are_the_highest_quotients():
-    targets, block = [703.0, 410.0, 95.0, 12.0], 16
-    quotas = [int(t / block + 0.5) for t in targets]
-    quotients = sorted(((t / (2 * n - 1), i) for i, t in enumerate(targets) for n in range(1, 99)), reverse=True)
-    assert quotas == [sum(i == k for _, i in quotients[:sum(quotas)]) for k in range(len(targets))]
+@pytest.mark.parametrize("targets", [[703.0, 410.0, 95.0, 12.0], [7.9] * 9, [8.1] * 9, [5000.0, 7.0, 7.0, 7.0, 7.0, 7.0], [0.0], []])
+def test_quotas_are_the_highest_quotients(spark, targets):
+    shards = spark.createDataFrame([(None if i == 1 else f"s{i}", 0, t) for i, t in enumerate(targets)], "source string, shard long, target double")
+    got = {r.source: r.blocks for r in mixing.block_quotas(shards, 16).collect()}
+    left, want = round(sum(targets) / 16), [0] * len(targets)
+    order = sorted(range(len(targets)), key=lambda i: (i != 1, i))  # ties go to a null source first
+    for _ in range(left):
+        want[max(order, key=lambda i: targets[i] / (2 * want[i] + 1))] += 1
+    assert [got[None if i == 1 else f"s{i}"] for i in range(len(targets))] == want
+
+
+def test_a_source_without_words(spark):
+    docs = spark.createDataFrame([(1, None, "empty"), (2, "", "empty"), (3, "a b c d", "full")], "doc_id long, text string, source string")
+    assert {(r.doc_id, r.taken) for r in mixing.mix_sources(docs, block_words=1).collect()} == {(1, 0), (2, 0), (3, 6)}
 
 
 def test_mixed_documents_repeat_whole_rows(spark):

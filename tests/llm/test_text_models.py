@@ -53,6 +53,7 @@ def test_languages_of_held_out_documents(spark):
     trees = language.learn_languages(docs.where("doc_id between 100 and 180"))
     got = {r.doc_id: r for r in language.with_language(docs, trees).collect()}
     assert all(got[r[0]].lang_pred == r[2] for r in rows)
+    assert language.with_language(spark.createDataFrame([(1, "² ½ ①")], "doc_id long, text string"), trees).first().lang_pred == "und"
     assert [got[i].lang_pred for i in (1, 2, 3)] == ["und"] * 3 and got[8].lang_pred in alphabets
     assert all(0 <= r.score <= 1 for r in got.values())
     none = language.with_language(docs, language.learn_languages(no_documents(spark)))
@@ -116,6 +117,13 @@ def test_exact_patterns_match_plain_expressions():
         assert personal_data.exact_spans(text) == list(plain_spans(text))
 
 
+def test_exact_spans_are_counted_by_kind(spark):
+    # made-up addresses and numbers; the first is no address for its length
+    text = "0" * 5000 + ".1.1.1 and 1.2.3.4, 5.6.7.8, a@b.example, +12 345 678 90, " + "9" * 5000 + ".1.1.1"
+    found = personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (found.n_email, found.n_ip, found.n_card, found.n_phone) == (1, 3, 0, 1)
+
+
 def test_private_strings_are_learned_beside_exact_spans(spark):
     # credentials and addresses below are made up for this test
     rng = random.Random(6)
