@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -17,6 +17,31 @@ class AuditFailed(RuntimeError):
     """A required column holds NULLs and the load was not told to skip the check."""
 
 
+class LinesLost(RuntimeError):
+    """A load has lost or multiplied lines between two of its stages."""
+
+
+class NullGuard:
+    """Counts the NULLs in required columns while a table is written.
+
+    ``watch`` the rows, write them, then ``check`` before any marker names the
+    written folder.
+    """
+
+    def __init__(self, table: str, columns: list):
+        self.table, self.columns = table, columns
+        self.seen = Observation()
+
+    def watch(self, df: DataFrame) -> DataFrame:
+        return df.observe(self.seen, *[F.count(F.when(F.col(c).isNull(), 1)).alias(c) for c in self.columns])
+
+    def check(self, skip: bool = False) -> None:
+        """Fail if the written rows had NULLs, unless ``skip``."""
+        bad = {c: n for c, n in self.seen.get.items() if n}
+        if bad and not skip:
+            raise AuditFailed(f"required columns of {self.table} hold NULLs: {bad}")
+
+
 def audit_unique(tables: dict) -> DataFrame:
     """Key values held by more than one row, per ``{table_name: (df, key)}``.
 
@@ -47,13 +72,46 @@ def audit_not_null(tables: dict) -> DataFrame:
 def require_not_null(report: DataFrame, skip: bool = False) -> DataFrame:
     """Fail when the NULL report holds a non-zero count, unless ``skip``."""
     if not skip:
-        bad = report.where(F.col("nulls") > 0).limit(20).collect()
+        bad = report.where(F.col("nulls") > 0).collect()  # at most one row per checked column
         if bad:
             listed = ", ".join(f"{r.table_name}.{r.column_name}={r.nulls}" for r in bad)
             raise AuditFailed(f"required columns hold NULLs: {listed}")
     return report
 
 
+def account_for_lines(landed: DataFrame, quarantine: DataFrame, staged: DataFrame, fact: DataFrame) -> DataFrame:
+    """What became of the lines of each delivered file, counted from the stored tables.
+
+    ``landed`` counts its lines, ``repeats`` those beyond the first among equal
+    ones, and the others count the rows that each later stage stored.
+    ``staged`` needs the file names.
+    """
+    per_file = ["load_date", "file_name"]
+    # a mark for NULL keeps it apart from empty text and from its neighbours
+    values = [F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in landed.columns]
+    equal = (landed.groupBy(*per_file, F.xxhash64(*values).alias("_a"), F.xxhash64(F.lit(1), *values).alias("_b"))
+             .agg(F.count(F.lit(1)).alias("n")))
+    lines_of = fact.groupBy("sales_sk").agg(F.count(F.lit(1)).alias("facts"), F.sum("sales").alias("sales"))
+    counts = {"landed": F.sum("n"), "repeats": F.sum(F.col("n") - 1), "quarantined": F.count(F.lit(1)), "staged": F.count(F.lit(1)),
+              "facts": F.sum("facts"), "sales": F.sum("sales")}
+
+    def counted(df, *names):
+        return df.groupBy(*per_file).agg(*[(counts[c] if c in names else F.lit(None)).cast(
+            "decimal(20,2)" if c == "sales" else "long").alias(c) for c in counts])
+
+    stages = [counted(equal, "landed", "repeats"), counted(quarantine, "quarantined"),
+              counted(staged.select("sales_sk", *per_file).join(lines_of, "sales_sk", "left"), "staged", "facts", "sales")]
+    totals = reduce(DataFrame.unionByName, stages).groupBy(*per_file).agg(*[F.sum(c).alias(c) for c in counts])
+    return totals.select(*per_file, *[F.coalesce(c, F.lit(0)).cast("decimal(20,2)" if c == "sales" else "long").alias(c) for c in counts])
+
+
+def require_all_lines(account: DataFrame) -> None:
+    """Fail unless every landed line is a repeat, in quarantine or in staging, and every staged line is one fact."""
+    bad = account.where("landed <> repeats + quarantined + staged or facts <> staged").orderBy("load_date", "file_name").first()
+    if bad:
+        raise LinesLost(f"lines were lost or multiplied, first in {bad.file_name} of {bad.load_date}: {bad.asDict()}")
+
+
 NOT_NULL_COLUMNS = {
     "dim_products": PRODUCTS.columns,
     "dim_customers": CUSTOMERS.columns,
@@ -177,13 +235,23 @@ def product_change_log(dim: DataFrame) -> DataFrame:
     return _change_log(dim, "product_code", "product_pk", ["product_line", "suggested_retail_price", "price_each"])
 
 
+def _repeats_version(w) -> Column:
+    """Whether a customer's version has the values of the one before it."""
+    return F.coalesce(reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lag(c).over(w)) for c in CHANGE_COLUMNS]), F.lit(False))
+
+
+def surviving_customer_keys(dim: DataFrame) -> DataFrame:
+    """(customer_pk, survivor): into which row the repair of the history collapses each row."""
+    w = Window.partitionBy("customer_id").orderBy("start_date", "customer_pk")
+    first = dim.select("customer_pk", "customer_id", "start_date", F.when(~_repeats_version(w), F.col("customer_pk")).alias("_first"))
+    return first.select("customer_pk", F.last("_first", ignorenulls=True).over(w).alias("survivor"))
+
+
 def repair_customer_history(dim: DataFrame) -> DataFrame:
     """Clean type 2 history: consecutive equal versions collapse into the
     first, each version ends where the next starts, the last is current."""
     w = Window.partitionBy("customer_id").orderBy("start_date", "customer_pk")
-    same = reduce(lambda a, b: a & b,
-                  [F.col(c).eqNullSafe(F.lag(c).over(w)) for c in CHANGE_COLUMNS])
-    kept = dim.withColumn("_same", F.coalesce(same, F.lit(False))).where(~F.col("_same")).drop("_same")
+    kept = dim.withColumn("_same", _repeats_version(w)).where(~F.col("_same")).drop("_same")
     nxt = F.lead("start_date").over(w)
     out = kept.withColumn("_next", nxt)
     return out.select(

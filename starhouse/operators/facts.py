@@ -8,6 +8,7 @@ from pyspark.sql.window import Window
 
 from starhouse.functions.dates import date_key, date_key_within
 from starhouse.functions.text import default_blank
+from starhouse.operators.audits import surviving_customer_keys
 from starhouse.operators.keys import broadcast_if_small
 from starhouse.schemas import CUSTOMERS, DEFAULT_CALENDAR_END, DEFAULT_CALENDAR_START, PRODUCTS, DimensionSpec
 
@@ -159,3 +160,24 @@ def _join_members(lines: DataFrame, keys: DataFrame, spec: DimensionSpec, fk: st
     cond = [keyed["load_date"] == side["_d_day"]] + [keyed["_m_" + c] == side["_d_" + c] for c in spec.tracked]
     joined = keyed.join(side, cond, "left")
     return joined.drop("_d_day", *member_cols, *["_d_" + c for c in spec.tracked])
+
+
+def repair_facts(fact: DataFrame, staging: DataFrame, customers: DataFrame, products: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Stored facts without fan-out copies, with keys that the repaired dimensions hold.
+
+    Customer keys move to the versions that remain when the customer history is
+    repaired; keys that no dimension row has become NULL.  Of rows that then differ in the product key alone,
+    one stays: one whose product is that of the staged line if there is any,
+    and of several the one with the largest key.
+    """
+    known = [(surviving_customer_keys(customers), "customer_fk", "customer_pk", "survivor"),
+             (products.select("product_pk", F.rtrim("product_code").alias("_code")), "product_fk", "product_pk", "product_pk"),
+             (statuses.select("status_pk"), "status_fk", "status_pk", "status_pk")]
+    rows = fact
+    for dim, fk, pk, key in known:
+        rows = rows.join(broadcast_if_small(dim), F.col(fk) == F.col(pk), "left").withColumn(fk, F.col(key)).drop(pk, "survivor")
+    lines = staging.select("sales_sk", F.rtrim("product_code").alias("_staged"))
+    rows = rows.join(lines, "sales_sk", "left").withColumn("_right", F.coalesce(F.col("_code") == F.col("_staged"), F.lit(False)))
+    best = F.max(F.struct("_right", "product_fk"))["product_fk"]
+    return (rows.groupBy(*[c for c in fact.columns if c != "product_fk"]).agg(best.alias("product_fk"))
+            .select(*fact.columns))

@@ -24,54 +24,62 @@ def _latest_staging_day(staging: DataFrame) -> _dt.date:
 
 # ---- dimension loads ------------------------------------------------------------------
 
-def _merge_job(spark, tables_dir, spec, day, warehouse_dir):
+def _write_dimension(df: DataFrame, path: str, name: str, columns: list, skip_null_check: bool) -> DataFrame:
+    """Write a dimension, counting NULLs in its required columns on the way; any fail the load."""
+    guard = audits.NullGuard(name, columns)
+    written = zones.write_parquet(guard.watch(df), path)
+    guard.check(skip_null_check)
+    return written
+
+
+def _merge_job(spark, tables_dir, spec, day, warehouse_dir, skip_null_check):
     staging = read_table(spark, tables_dir, "staging_sales")
     day = to_pydate(day) if day else _latest_staging_day(staging)
     batch = staging.where(F.col("load_date") == F.lit(day))
     result = scd2.merge(read_table(spark, tables_dir, spec.name), batch, spec)
     store = Store(spark, warehouse_dir, tables_dir)
     run = store.new_run()
-    merged = zones.write_parquet(result.dimension, store.path(run, spec.name))
+    merged = _write_dimension(result.dimension, store.path(run, spec.name), spec.name, spec.columns, skip_null_check)
     zones.write_parquet(result.refused, store.path(run, f"refused_{spec.name}"))
     store.commit(spec.name, day, run)
     return merged.select(*spec.columns)
 
 
 def scd2_merge_customers(spark: SparkSession, tables_dir: str, day=None,
-                         warehouse_dir: str | None = None) -> DataFrame:
+                         warehouse_dir: str | None = None, skip_null_check: bool = False) -> DataFrame:
     """Merge one staging load date's customers as type 2 history (default:
     the latest load date); writes the new snapshot and the refused tuples."""
-    return _merge_job(spark, tables_dir, CUSTOMERS, day, warehouse_dir)
+    return _merge_job(spark, tables_dir, CUSTOMERS, day, warehouse_dir, skip_null_check)
 
 
 def scd2_merge_products(spark: SparkSession, tables_dir: str, day=None,
-                        warehouse_dir: str | None = None) -> DataFrame:
+                        warehouse_dir: str | None = None, skip_null_check: bool = False) -> DataFrame:
     """Merge one staging load date's products as type 2 history."""
-    return _merge_job(spark, tables_dir, PRODUCTS, day, warehouse_dir)
+    return _merge_job(spark, tables_dir, PRODUCTS, day, warehouse_dir, skip_null_check)
 
 
-def _literal_job(spark, tables_dir, spec, day, warehouse_dir):
+def _literal_job(spark, tables_dir, spec, day, warehouse_dir, skip_null_check):
     staging = read_table(spark, tables_dir, "staging_sales")
     day = to_pydate(day) if day else _latest_staging_day(staging)
     dim, refused = dimensions.load_literal(read_table(spark, tables_dir, spec.name), staging, spec, day)
     store = Store(spark, warehouse_dir, tables_dir)
     run = store.new_run()
-    out = zones.write_parquet(dim, store.path(run, spec.name))
+    out = _write_dimension(dim, store.path(run, spec.name), spec.name, spec.columns, skip_null_check)
     zones.write_parquet(refused, store.path(run, f"refused_{spec.name}"))
     store.commit(spec.name, day, run)
     return out
 
 
 def dim_products_literal(spark: SparkSession, tables_dir: str, day=None,
-                         warehouse_dir: str | None = None) -> DataFrame:
+                         warehouse_dir: str | None = None, skip_null_check: bool = False) -> DataFrame:
     """The product dimension loaded with the literal rules from all staging rows."""
-    return _literal_job(spark, tables_dir, PRODUCTS, day, warehouse_dir)
+    return _literal_job(spark, tables_dir, PRODUCTS, day, warehouse_dir, skip_null_check)
 
 
 def dim_customers_literal(spark: SparkSession, tables_dir: str, day=None,
-                          warehouse_dir: str | None = None) -> DataFrame:
+                          warehouse_dir: str | None = None, skip_null_check: bool = False) -> DataFrame:
     """The customer dimension loaded with the literal rules from all staging rows."""
-    return _literal_job(spark, tables_dir, CUSTOMERS, day, warehouse_dir)
+    return _literal_job(spark, tables_dir, CUSTOMERS, day, warehouse_dir, skip_null_check)
 
 
 def dim_status_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,9 +111,10 @@ def calendar_widen(spark: SparkSession, tables_dir: str, start=INITIAL_CALENDAR[
 
 
 def refresh_dimensions(spark: SparkSession, tables_dir: str, day=None,
-                       warehouse_dir: str | None = None) -> DataFrame:
+                       warehouse_dir: str | None = None, skip_null_check: bool = False) -> DataFrame:
     """Refresh products, customers, calendar and statuses from staging in one
-    run with one commit; returns one summary row per dimension."""
+    run with one commit; returns one summary row per dimension.  A NULL in a
+    required column fails the whole refresh unless the check is skipped."""
     staging = read_table(spark, tables_dir, "staging_sales")
     day = to_pydate(day) if day else _latest_staging_day(staging)
     store = Store(spark, warehouse_dir, tables_dir)
@@ -114,14 +123,15 @@ def refresh_dimensions(spark: SparkSession, tables_dir: str, day=None,
     for spec in (PRODUCTS, CUSTOMERS):
         before = read_table(spark, tables_dir, spec.name)
         dim, refused = dimensions.load_literal(before, staging, spec, day)
-        written = zones.write_parquet(dim, store.path(run, spec.name))
+        written = _write_dimension(dim, store.path(run, spec.name), spec.name, spec.columns, skip_null_check)
         zones.write_parquet(refused, store.path(run, f"refused_{spec.name}"))
         summary.append(_summary(spec.name, written, before))
     lo, hi = _widened(staging, *INITIAL_CALENDAR)
     summary.append(_summary("dim_date", zones.write_parquet(calendar_rows(spark, lo, hi),
                                                             store.path(run, "dim_date")), None))
     before = read_table(spark, tables_dir, "dim_status")
-    statuses = zones.write_parquet(dimensions.load_statuses(before, staging), store.path(run, "dim_status"))
+    statuses = _write_dimension(dimensions.load_statuses(before, staging), store.path(run, "dim_status"), "dim_status",
+                                ["status_pk"], skip_null_check)
     summary.append(_summary("dim_status", statuses, before))
     store.commit("dimensions", day, run, {"calendar": [lo.isoformat(), hi.isoformat()]})
     out = summary[0]
@@ -153,6 +163,16 @@ def build_fact_table(spark: SparkSession, tables_dir: str, start=DEFAULT_CALENDA
     return zones.write_parquet(fact, f"{store.root}/fact_sales")
 
 
+def repair_fact_table(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Replace the stored facts by repaired ones: no fan-out copies, and only keys that the dimensions hold."""
+    names = ("fact_sales", "staging_sales", "dim_customers", "dim_products", "dim_status")
+    store = Store(spark, warehouse_dir, tables_dir)
+    run = store.new_run()
+    repaired = zones.write_parquet(facts.repair_facts(*[read_table(spark, tables_dir, name) for name in names]), store.path(run, "fact_sales"))
+    store.commit("fact_table", _dt.date.today(), run)
+    return repaired
+
+
 def first_load(spark: SparkSession, tables_dir: str, day=None, start=INITIAL_CALENDAR[0],
                end=INITIAL_CALENDAR[1], warehouse_dir: str | None = None) -> DataFrame:
     """All stages run once into an empty warehouse with the first-load
