@@ -1,35 +1,97 @@
-"""Remove near-copies of lines with DataFrame operations only.
+"""Remove near-copies of lines.
 
-The shingles of a line are the twelve characters from each word's start.  Minima
-of several hashes over them form its signature, and lines that agree on two
-minima in a row are compared by the exact Jaccard similarity of their shingles.
-Similar lines are joined into components, of which one line stays.
+The shingles of a line are its runs of nine characters, one from every place.  Minima
+of many hashes over them form its signature, and lines that agree on three minima of a
+band may be similar.  Such candidates are first joined into groups, which takes no
+texts.  Each line then goes to its group once, where exact Jaccard similarities
+decide which lines are near-copies.  Of all lines that these connect, one stays.
 """
 
 from __future__ import annotations
 
 import random
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.llm.components import connected_components
 from starhouse.sources.scratch import materialize
 
-SHINGLE = r"(?<!\S)(?=(\S.{0,11}))"
-#: Buckets of up to this many lines are compared pair by pair.
-SMALL_BUCKET = 24
-
-
-def shingles(line: Column) -> Column:
-    """The distinct shingles of a line; case does not count."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(line), F.lit(SHINGLE), F.lit(1)))
-
-
-def similarity(a: Column, b: Column) -> Column:
-    """Jaccard similarity of two arrays of distinct values."""
-    common = F.size(F.array_intersect(a, b))
-    return common / (F.size(a) + F.size(b) - common)
+SHINGLE = 9
+ROWS = 3
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+_SHIFT = np.uint64(32)
+
+
+def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes, start of each line's) of all shingles; a shorter line is padded with blanks.  Case does not count."""
+    lines = [line.lower().ljust(SHINGLE) for line in lines]
+    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+    codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+    hashes = np.zeros(len(codes) - SHINGLE + 1, np.uint64)
+    for i in range(SHINGLE):
+        hashes = (hashes ^ codes[i:len(hashes) + i]) * _MIX
+        hashes ^= hashes >> _SHIFT
+    ends = np.cumsum(sizes)
+    inside = np.ones(len(codes), bool)  # no shingle reaches into the next line
+    for i in range(1, SHINGLE):
+        inside[ends - i] = False
+    counts = sizes - SHINGLE + 1
+    return hashes[inside[:len(hashes)]], np.cumsum(counts) - counts
+
+
+def band_keys(lines: list[str], bands: int) -> np.ndarray:
+    """A row per line with a key for each band: a hash of the band's number and its minima."""
+    hashes, starts = shingle_hashes(lines)
+    draw = random.Random(11)
+    keys = np.empty((len(lines), bands), np.uint64)
+    for band in range(bands):
+        key = np.full(len(lines), band + 1, np.uint64)
+        for _ in range(ROWS):
+            order = hashes * np.uint64(draw.getrandbits(64) | 1) >> _SHIFT
+            key = (key ^ np.minimum.reduceat(order, starts)) * _MIX
+            key ^= key >> _SHIFT
+        keys[:, band] = key
+    return keys.view(np.int64)
+
+
+def similar_lines(lines: list[str], least: float) -> list[tuple[int, int]]:
+    """Links that connect all lines whose shingle sets have a Jaccard similarity of ``least`` or more.
+
+    Every link joins two similar lines.  A line that is already connected is not
+    compared with the lines that are too, so many near-copies cost little
+    more than one comparison each.
+    """
+    hashes, starts = shingle_hashes(lines)
+    owners = np.repeat(np.arange(len(lines)), np.diff(starts, append=len(hashes)))
+    codes = np.unique(hashes, return_inverse=True)[1]
+    pairs = np.unique(owners * len(hashes) + codes)  # sets: each shingle once per line, by line
+    owners, codes = pairs // len(hashes), pairs % len(hashes)
+    sizes = np.bincount(owners, minlength=len(lines))
+    ends = np.cumsum(sizes)
+    links, left, marked = [], np.arange(len(lines)), np.zeros(len(hashes), bool)
+    left_owners, left_codes = owners, codes
+    while len(left):
+        reached, left = [int(left[0])], left[1:]
+        while reached and len(left):
+            line = reached.pop()
+            own = codes[ends[line] - sizes[line]:ends[line]]
+            marked[own] = True
+            common = np.bincount(left_owners[marked[left_codes]], minlength=len(lines))[left]
+            marked[own] = False
+            near = common >= least * (sizes[line] + sizes[left] - common)
+            found = left[near].tolist()
+            if found:
+                links += [(line, other) for other in found]
+                reached += found
+                left = left[~near]
+                still = np.zeros(len(lines), bool)
+                still[left] = True
+                kept = still[left_owners]
+                left_owners, left_codes = left_owners[kept], left_codes[kept]
+    return links
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
@@ -39,68 +101,58 @@ def document_lines(docs: DataFrame) -> DataFrame:
             .withColumn("id", F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"))))
 
 
-def _signatures(lines: DataFrame, bands: int) -> DataFrame:
-    """(id, minima): two hash minima per band, combined per task before the shuffle.
+def _candidate_groups(lines: DataFrame, bands: int) -> DataFrame:
+    """(node, component) of the lines that share a band with another line."""
+    @F.pandas_udf("array<long>")
+    def keys(texts: pd.Series) -> pd.Series:
+        return pd.Series(list(band_keys(texts.tolist(), bands)))
 
-    A shingle is hashed once; flipping a fixed random set of bits gives each minimum its own order.
-    """
-    draw = random.Random(11)
-    flips = [draw.getrandbits(32) - (1 << 31) for _ in range(2 * bands)]
-    minima = [F.min(F.col("hash").bitwiseXOR(F.lit(flip))) for flip in flips]
-    return (lines.select("id", F.explode(shingles(F.col("line"))).alias("shingle")).select("id", F.hash("shingle").alias("hash"))
-            .groupBy("id").agg(F.array(*minima).alias("minima")))
+    signed = lines.select("id", "line").dropDuplicates(["id"]).select("id", keys("line").alias("keys"))
+    members = signed.select("id", F.explode("keys").alias("key"))
+    lead = F.min("id").over(Window.partitionBy("key"))
+    return connected_components(members.select(F.col("id").alias("a"), lead.alias("b")).where("a <> b").distinct())
 
 
-def _similar_pairs(members: DataFrame, signed: DataFrame, texts: DataFrame, bands: int, least: float) -> DataFrame:
-    """Links (a, b) between similar lines of the same bucket.
+def _similar_links(lines: DataFrame, groups: DataFrame, least: float, block_chars: int) -> DataFrame:
+    """Links (a, b) that connect all similar lines of the same candidate group.
 
-    ``members(bucket, id)``, ``signed(id, minima)``.  In small buckets all pairs are compared.
-    In a large one every line is compared with the first; the lines that are
-    not similar to it go on together into narrower buckets, which must agree on
-    one more minimum, until these are small or no further minimum is left.
+    A group of more than ``block_chars`` characters is dealt to blocks, and every two blocks
+    meet in a task of their own.
     """
-    links, step = None, 0
-    sets = texts.select("id", "shingles")
-    while True:
-        sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("lead")).where("n > 1")
-        members = materialize(members.join(sizes, "bucket"))
-        last = step == 2 * bands
-        small = members.where((F.col("n") <= SMALL_BUCKET) | F.lit(last))
-        pairs = (small.select("bucket", F.col("id").alias("a")).join(small.select("bucket", F.col("id").alias("b")), "bucket")
-                 .where("a < b").select("a", "b").distinct())
-        large = members.where((F.col("n") > SMALL_BUCKET) & ~F.lit(last))
-        pairs = pairs.union(large.where("id <> lead").select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct())
-        near = similarity(F.col("x.shingles"), F.col("y.shingles"))
-        found = materialize(pairs.distinct().join(sets.alias("x"), F.col("a") == F.col("x.id")).join(sets.alias("y"), F.col("b") == F.col("y.id"))
-                            .where(near >= least).select("a", "b"))
-        links = found if links is None else links.union(found)
-        if last or large.isEmpty():
-            return links
-        members = (large.where("id <> lead").join(found, (F.col("lead") == found.a) & (F.col("id") == found.b), "left_anti")
-                   .select("bucket", "id").join(signed, "id")
-                   .select(F.xxhash64("bucket", F.col("minima")[step]).alias("bucket"), "id"))
-        step += 1
-
-
-def fuzzy_line_groups(docs: DataFrame, least: float = 0.8, bands: int = 6) -> DataFrame:
+    texts = materialize(lines.join(groups, F.col("id") == F.col("node")).groupBy("id")
+                        .agg(F.first("component").alias("component"), F.first("line").alias("line")))
+    sizes = texts.groupBy("component").agg(F.ceil(F.sum(F.length("line")) / block_chars).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    dealt = (texts.join(sizes, "component").withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .groupBy("component", F.least("block", "other"), F.greatest("block", "other"))
+             .agg(F.collect_list(F.struct("id", "line")).alias("t")).where("size(t) > 1"))
+
+    def link(batches):
+        for batch in batches:
+            found = []
+            for a, b, texts in zip(batch.a, batch.b, batch.line):
+                found += [(a[i], b[i], a[j], b[j]) for i, j in similar_lines(list(texts), least)]
+            yield pd.DataFrame(found, columns=["xa", "xb", "ya", "yb"], dtype="int64")
+
+    links = dealt.select("t.id.a", "t.id.b", "t.line").mapInPandas(link, "xa long, xb long, ya long, yb long")
+    return links.select(F.struct(F.col("xa").alias("a"), F.col("xb").alias("b")).alias("a"),
+                        F.struct(F.col("ya").alias("a"), F.col("yb").alias("b")).alias("b"))
+
+
+def fuzzy_line_groups(docs: DataFrame, least: float = 0.8, bands: int = 9, block_chars: int = 1 << 22) -> DataFrame:
     """(doc_id, line_no, kept) for every line with a word.
 
     Lines are near-copies if their shingle sets have a Jaccard similarity of at
     least ``least``; equal lines always are.  Of all lines that such pairs
-    connect, the one with the smallest doc_id and line number is kept.
+    connect, the one with the smallest doc_id and line number is kept.  Two lines of
+    similarity 0.8 share none of nine bands in 2 of 1,000 cases; closer ones are
+    missed less often, and lines with further near-copies hardly ever.
 
     Blank lines and null texts give no rows.  Rows without a doc_id are left out.
     """
     lines = document_lines(docs.where("doc_id is not null").select("doc_id", "text"))
-    signed = materialize(_signatures(lines, bands))
-    keys = F.array(*[F.xxhash64(F.lit(i), F.col("minima")[2 * i], F.col("minima")[2 * i + 1]) for i in range(bands)])
-    members = signed.select(F.explode(keys).alias("bucket"), "id")
-    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    members = materialize(members.join(shared, "bucket"))
-    texts = materialize(lines.select("id", "line").join(members.select("id").distinct(), "id", "left_semi")
-                        .groupBy("id").agg(F.first("line").alias("line"))
-                        .select("id", F.transform(shingles(F.col("line")), lambda s: F.xxhash64(s)).alias("shingles")))
-    groups = connected_components(_similar_pairs(members, signed, texts, bands, least))
+    texts = lines.select("id", "line")
+    groups = connected_components(_similar_links(texts, _candidate_groups(texts, bands), least, block_chars))
     places = materialize(lines.select("doc_id", "line_no", "id").join(groups, F.col("id") == F.col("node"), "left")
                          .select("doc_id", "line_no", F.coalesce("component", "id").alias("group")))
     first = places.groupBy("group").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
@@ -119,7 +171,7 @@ def removed_lines(docs: DataFrame, **options) -> DataFrame:
 
 def without_fuzzy_lines(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with near-copies of lines taken out of ``text``; other columns are unchanged."""
-    removed = removed_lines(docs, **options).where("n_removed > 0").select(F.col("doc_id").alias("_id"), "removed")
-    left = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("removed", i))
-    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
+    removed = removed_lines(docs, **options).where("n_removed > 0").select(F.col("doc_id").alias("_id"), F.col("removed").alias("_removed"))
+    left = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_removed", i))
+    text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
     return docs.join(removed, docs["doc_id"] == removed["_id"], "left").withColumn("text", text).select(*docs.columns)

@@ -6,7 +6,7 @@ import xxhash
 
 from starhouse.llm import fuzzy_lines, near_vectors, repeated_passages, simhash
 from starhouse.llm.components import connected_components
-from tests.llm.samples import no_documents, odd_documents, prose, row
+from tests.llm.samples import word, no_documents, odd_documents, prose, row
 
 
 def groups(nodes, links):
@@ -107,13 +107,56 @@ def test_fuzzy_lines_keep_the_first_of_each_group(spark):
     assert fuzzy_lines.removed_lines(no_documents(spark)).count() == 0
 
 
-def test_large_buckets_of_lines_lose_no_group(spark, monkeypatch):
-    monkeypatch.setattr(fuzzy_lines, "SMALL_BUCKET", 3)
-    rng = random.Random(4)
+def kept_lines(lines, least=0.8):
+    """The first line of each group that similar pairs connect, by comparing all pairs."""
+    sets = [{x[i:i + 9] for i in range(len(x) - 8)} for x in (line.lower().ljust(9) for line in lines)]
+    group = list(range(len(lines)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if group[i] != group[j] and len(a & b) >= least * len(a | b):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    return {i for i, g in enumerate(group) if i == g}
+
+
+def made_up_lines(rng):
     base = prose(rng, 60).split()
-    lines = [" ".join(w if i != k else f"new{k}" for i, w in enumerate(base)) for k in range(30)]
+    chain = []
+    for k in range(120):  # each line is like the one before, but the last is unlike the first
+        base[k % 60] = word(rng)
+        chain.append(" ".join(base))
+    urls = [f"https://example.com/reports/{2000 + rng.randrange(30)}/{prose(rng, 8).replace(' ', '-')}" for _ in range(30)]
+    signs = "".join(chr(0x4E00 + rng.randrange(300)) for _ in range(40))
+    solid = [signs[:12] + "".join(chr(0x4E00 + rng.randrange(300)) for _ in range(30)) for _ in range(10)]  # same start only
+    solid += [signs[:k] + "\u4E00" + signs[k + 1:] for k in (0, 1, 38, 39)]
+    return chain, urls + [u + "?" for u in urls[:9]] + solid + ["a", "A", "b c", "B c.", "x" * 9000, "x" * 9001]
+
+
+def test_similar_lines_equal_brute_force():
+    chain, others = made_up_lines(random.Random(8))
+    lines = others + chain
+    random.Random(9).shuffle(lines)
+    group = list(range(len(lines)))
+    for i, j in fuzzy_lines.similar_lines(lines, 0.8):
+        low, high = sorted((group[i], group[j]))
+        group = [low if g == high else g for g in group]
+    assert {i for i, g in enumerate(group) if i == g} == kept_lines(lines)
+
+
+@pytest.mark.parametrize("block_chars", [1 << 22, 3000])
+def test_line_groups_equal_brute_force(spark, block_chars):
+    chain, others = made_up_lines(random.Random(8))
+    lines = chain + others
     docs = spark.createDataFrame([row(i, x) for i, x in enumerate(lines)], odd_documents(spark).schema)
-    assert [r.doc_id for r in fuzzy_lines.fuzzy_line_groups(docs).where("kept").collect()] == [0]
+    got = {r.doc_id for r in fuzzy_lines.fuzzy_line_groups(docs, block_chars=block_chars).where("kept").collect()}
+    assert got == kept_lines(lines)
+    assert len(got & set(range(120))) == 1
+
+
+def test_a_document_column_named_like_a_result(spark):
+    docs = odd_documents(spark).withColumnRenamed("component", "removed")
+    left = fuzzy_lines.without_fuzzy_lines(docs)
+    assert left.columns == docs.columns and left.count() == docs.count()
 
 
 def test_near_vectors_like_brute_force(spark):
