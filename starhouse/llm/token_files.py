@@ -11,7 +11,10 @@ position of its first id in the corpus follows; any block can be decoded alone.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -87,9 +90,13 @@ class WordEncoder:
     """Encodes texts with a tokenizer that drops white space, one distinct word at a time.
 
     Such a tokenizer treats the parts between blanks alike wherever they stand,
-    so each is encoded once and then looked up.
+    and the letters of a part apart from the signs after them.  Each distinct word
+    is therefore encoded once; the ids of a text are then gathered from one array.
     """
 
+    #: Texts are encoded together until they have this many characters.
+    CHUNK = 1 << 22
+
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer, pre_tokenizers
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -97,24 +104,47 @@ class WordEncoder:
         # lower-case Latin letters are left as they are by the normalizer: only their bytes are renamed
         self.letters = {ord(c): byte_level.pre_tokenize_str(c)[0][0] for c in map(chr, range(97, 0x180))
                         if c.isalpha() and c == c.lower()}
-        self.ends = {c: tuple(self.tokenizer.encode(c, add_special_tokens=False).ids) for c in ("", ".", ",")}
+        # letters, then ASCII signs other than the apostrophe, which may start a token with letters
+        self.plain_word = re.compile(f"([{''.join(map(chr, self.letters))}]+)([!-&(-/:-@\\[-`{{-~]*)").fullmatch
+        self.signs = Memo(self._ids)
         self.stems = Memo(self._stem)
         self.words = Memo(self._word)
 
-    def _stem(self, stem: str) -> tuple[int, ...]:
-        return tuple(t.id for t in self.tokenizer.model.tokenize(stem.translate(self.letters)))
-
-    def _word(self, word: str) -> tuple[int, ...]:
-        stem = word.lower()
-        end = stem[-1:] if stem[-1:] in (".", ",") else ""
-        stem = stem[:len(stem) - len(end)]
-        if stem.isalpha() and all(ord(c) in self.letters for c in stem):
-            return self.stems[stem] + self.ends[end]
-        return tuple(self.tokenizer.encode(word, add_special_tokens=False).ids)
-
-    def encode(self, text: str | None) -> np.ndarray:
-        ids = chain.from_iterable(map(self.words.__getitem__, (text or "").replace("\n", " ").split(" ")))
-        return np.fromiter(ids, np.uint32)
+    # the ids of words are kept as 32-bit integers in bytes
+
+    def _ids(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _stem(self, stem: str) -> bytes:
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(stem.translate(self.letters))]).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        plain = self.plain_word(word.lower())
+        return self.stems[plain[1]] + self.signs[plain[2]] if plain else self._ids(word)
+
+    def _encode_chunk(self, texts: list[str]) -> list[np.ndarray]:
+        parts = [text.replace("\n", " ").split(" ") for text in texts]
+        codes, distinct = pd.factorize(np.array([*chain.from_iterable(parts), None], object)[:-1])
+        ids = [self.words[word] for word in distinct]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        known = np.frombuffer(b"".join(ids), np.uint32)
+        counts = sizes[codes]
+        ends = np.cumsum(counts)
+        offsets = (np.cumsum(sizes) - sizes)[codes] - (ends - counts)
+        tokens = known[np.arange(ends[-1]) + np.repeat(offsets, counts)]
+        return np.split(tokens, ends[np.cumsum([len(p) for p in parts]) - 1][:-1])
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """The ids of each text."""
+        held, size = [], 0
+        for text in texts:
+            held.append(text or "")
+            size += len(held[-1])
+            if size >= self.CHUNK:
+                yield from self._encode_chunk(held)
+                held, size = [], 0
+        if held:
+            yield from self._encode_chunk(held)
 
 
 _ENCODERS: dict[str, WordEncoder] = {}  # one per worker process and file
@@ -156,8 +186,8 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int, path: str |
                                  "lengths": [lengths], "words": [pack(np.concatenate(held))]})
 
         for batch in batches:
-            for shard, doc_id, text in zip(batch.shard, batch.doc_id.astype(object), batch.text):
-                tokens = np.append(encoder.encode(text), np.uint32(end_id))
+            for shard, doc_id, tokens in zip(batch.shard, batch.doc_id.astype(object), encoder.encode(batch.text)):
+                tokens = np.append(tokens, np.uint32(end_id))
                 ids.append(None if pd.isna(doc_id) else int(doc_id))
                 lengths.append(len(tokens))
                 held.append(tokens)

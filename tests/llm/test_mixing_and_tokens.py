@@ -80,6 +80,16 @@ def test_packing_round_trip(values):
     assert token_files.unpack(token_files.pack(np.array(values, np.uint64))).tolist() == values
 
 
+def test_words_are_encoded_as_in_whole_texts(monkeypatch):
+    from tokenizers import Tokenizer
+    rng, tokenizer = random.Random(4), Tokenizer.from_file(TOKENIZER)
+    parts = ["word", "Éa", "ß", "ŉ", "K", "don't", "'s", "'", "!!", "$$$", ".,", "12", "_", "`", "[x]", "^", "\n", " ", "  ", "\t", "é", "日本", "<|endoftext|>"]
+    texts = [None, "", *["".join(rng.choice(parts) for _ in range(rng.randint(1, 12))) for _ in range(5000)]]
+    want = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    monkeypatch.setattr(token_files.WordEncoder, "CHUNK", 1000)
+    assert [ids.tolist() for ids in token_files.WordEncoder(TOKENIZER).encode(texts)] == want
+
+
 def test_token_files_hold_every_document_in_order(spark):
     from tokenizers import Tokenizer
     # made-up texts with special tokens, joined and accented letters and unusual blanks
