@@ -89,6 +89,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder of whatever store ``path`` names, in order."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
+    return sorted(status.getPath().getName() for status in found)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python can open a local path."""
     if path.startswith("file:"):

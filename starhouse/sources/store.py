@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starhouse.session import path_exists, work_dir
+from starhouse.session import list_folder, path_exists, work_dir
 from starhouse.sources.tables import read_table
 
 MARKER_SCHEMA = T.StructType([
@@ -47,7 +47,7 @@ class Store:
         return f"{self.root}/runs/{run}/{table}"
 
     # -- markers ---------------------------------------------------------------------
-    def _markers(self, zone: str, records) -> None:
+    def _markers(self, zone: str, records, kind: str = "marker") -> None:
         """Append marker records in one write (one file, any number of days)."""
         seq = time.time_ns()
         rows = [(zone, _to_date(day), seq + i, action, run, json.dumps(info or {}, default=str))
@@ -55,7 +55,7 @@ class Store:
         if not rows:
             return
         (self.spark.createDataFrame(rows, MARKER_SCHEMA).coalesce(1).write.mode("errorifexists")
-         .json(f"{self.root}/_markers/{zone}/{seq}-{uuid.uuid4().hex[:6]}"))
+         .json(f"{self.root}/_markers/{zone}/{seq}-{uuid.uuid4().hex[:6]}-{kind}"))
 
     def commit(self, zone: str, day, run: str, info: dict | None = None) -> None:
         self._markers(zone, [(day, "commit", run, info)])
@@ -65,6 +65,19 @@ class Store:
         days = sorted(_to_date(d) for d in days)
         self._markers(zone, [(d, "commit", run, (infos or {}).get(d)) for d in days])
 
+    def commit_snapshot(self, zone: str, run: str) -> None:
+        """Let ``run`` hold every committed day, at one stroke; the days keep their details."""
+        self._markers(zone, [(d, "commit", run, info) for d, (_, info) in sorted(self.committed(zone).items())], "snapshot")
+
+    def marker_folders(self, zone: str) -> list[str]:
+        """The markers that count: the last snapshot and all that came after it."""
+        folder = f"{self.root}/_markers/{zone}"
+        if not path_exists(self.spark, folder):
+            return []
+        names = list_folder(self.spark, folder)
+        last = max((i for i, name in enumerate(names) if name.endswith("-snapshot")), default=0)
+        return [f"{folder}/{name}" for name in names[last:]]
+
     def withdraw(self, zone: str, day) -> None:
         self._markers(zone, [(day, "withdraw", None, None)])
 
@@ -78,9 +91,10 @@ class Store:
         them is bounded by the number of loads, not by table rows.  A marker
         that cannot be read is an error: it must not make days vanish.
         """
-        if not path_exists(self.spark, f"{self.root}/_markers/{zone}"):
+        folders = self.marker_folders(zone)
+        if not folders:
             return {}
-        rows = self.spark.read.schema(MARKER_SCHEMA).json(f"{self.root}/_markers/{zone}/*").collect()
+        rows = self.spark.read.schema(MARKER_SCHEMA).json(folders).collect()
         latest = {}
         for r in rows:
             if r.day not in latest or r.seq > latest[r.day].seq:

@@ -146,3 +146,20 @@ def test_created_tables_keep_existing_rows(spark, tmp_path):
         assert rows(spark.read.parquet(f"{tmp_path}/dim_status.parquet")) == {(7, "Shipped"): 1}
         assert spark.read.parquet(f"{tmp_path}/fact_sales.parquet").count() == 0
         assert rows(spark.read.parquet(f"{tmp_path}/dim_date.parquet")) == rows(calendar_rows(spark, *INITIAL_CALENDAR))
+
+
+def test_compaction_keeps_every_row_and_bounds_the_pieces(spark, tmp_path):
+    days = loads.extract_days(spark, SMALL)[:3]
+    store = Store(spark, str(tmp_path), SMALL)
+    for day in days:
+        loads.load_days(spark, SMALL, [day], store)
+    tables_of = lambda: {t: rows(getattr(deliveries.LoadedTables(store), t)) for t in ("staging_sales", "fact_sales", "dim_customers", "dim_products")}
+    before = tables_of()
+    counted = deliveries.compact_warehouse(spark, SMALL, store.root)
+    assert len({run for run, _ in store.committed(loads.ZONE).values()}) == len(store.marker_folders(loads.ZONE)) == 1
+    assert tables_of() == before
+    lines = {(r.table_name, r.load_date): r.lines for r in counted.collect()}
+    assert sum(n for (t, _), n in lines.items() if t == "fact_sales") == sum(before["fact_sales"].values())
+    assert all(lines["staging_sales", d] == lines["fact_sales", d] > 0 for d in days)
+    loads.load_days(spark, SMALL, days[2:], store)  # a day loaded again replaces its own rows
+    assert tables_of() == before
