@@ -30,10 +30,13 @@ def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     lines = [line.lower().ljust(SHINGLE) for line in lines]
     sizes = np.fromiter(map(len, lines), np.int64, len(lines))
     codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
-    hashes = np.zeros(len(codes) - SHINGLE + 1, np.uint64)
-    for i in range(SHINGLE):
-        hashes = (hashes ^ codes[i:len(hashes) + i]) * _MIX
-        hashes ^= hashes >> _SHIFT
+    hashes, width = codes, 1  # a polynomial in the characters, doubled in width as long as it fits
+    while width < SHINGLE:
+        more = width if 2 * width <= SHINGLE else 1
+        hashes = hashes[:-more] * np.uint64(pow(int(_MIX), more, 1 << 64)) + (hashes if more == width else codes[width:])[-len(hashes) + more:]
+        width += more
+    hashes = (hashes ^ hashes >> _SHIFT) * _MIX
+    hashes ^= hashes >> _SHIFT
     ends = np.cumsum(sizes)
     inside = np.ones(len(codes), bool)  # no shingle reaches into the next line
     for i in range(1, SHINGLE):
@@ -45,12 +48,13 @@ def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def band_keys(lines: list[str], bands: int) -> np.ndarray:
     """A row per line with a key for each band: a hash of the band's number and its minima."""
     hashes, starts = shingle_hashes(lines)
+    hashes = hashes.astype(np.uint32)  # a product with an odd factor puts 32-bit hashes into a new order
     draw = random.Random(11)
     keys = np.empty((len(lines), bands), np.uint64)
     for band in range(bands):
         key = np.full(len(lines), band + 1, np.uint64)
         for _ in range(ROWS):
-            order = hashes * np.uint64(draw.getrandbits(64) | 1) >> _SHIFT
+            order = hashes * np.uint32(draw.getrandbits(32) | 1)
             key = (key ^ np.minimum.reduceat(order, starts)) * _MIX
             key ^= key >> _SHIFT
         keys[:, band] = key
