@@ -6,11 +6,13 @@ items' weighted word counts gives the space.  Only words of the items have
 coordinates in it.  A passage is a candidate if its cosine with an item, times
 its length over the item's length, is high: text around a copied item makes the
 passage longer and its cosine smaller, and leaves this product as it is.  The
-longest common subsequence with the item, and its last words, the answer, decide.
+longest common subsequence with the item, within a stretch of text not much longer
+than the item, and its last words, the answer, decide.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from dataclasses import dataclass, field
 
@@ -48,6 +50,39 @@ def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - row.bit_count()
 
 
+def _has_run(words: np.ndarray, run: np.ndarray) -> bool:
+    """Whether ``run`` stands in ``words``, word for word."""
+    if len(run) > len(words):
+        return False
+    return bool((np.lib.stride_tricks.sliding_window_view(words, len(run)) == run).all(axis=1).any())
+
+
+def closest_match(item: np.ndarray, passage: np.ndarray, verbatim: float, paraphrase: float, answer_words: int,
+                  stretch: float) -> tuple[float, bool] | None:
+    """(common share, answer found) of the stretch of ``passage`` most like ``item``, or None without a match.
+
+    Any stretch of up to ``stretch`` times the item's length lies in one of the
+    windows compared, which are an eighth of the item longer.
+    """
+    question, answer = item[:-answer_words], item[-answer_words:]
+    lowest = min(verbatim * len(item), paraphrase * len(question) + len(answer)) if len(question) else verbatim * len(item)
+    if common_subsequence(item, passage) < lowest:
+        return None
+    step = max(1, len(item) // 8)
+    width = math.ceil(stretch * len(item)) + step
+    best = None
+    for start in range(0, max(1, len(passage) - width + step), step):
+        window = passage[start:start + width]
+        common = common_subsequence(item, window)
+        if common < lowest:
+            continue
+        answered = _has_run(window, answer)
+        reworded = answered and len(question) and common_subsequence(question, window) >= paraphrase * len(question)
+        if common >= verbatim * len(item) or reworded:
+            best = max(best or (0.0, False), (common / len(item), answered))
+    return best
+
+
 @dataclass
 class Benchmark:
     """Benchmark items as word numbers, with their coordinates in the latent space."""
@@ -161,8 +196,7 @@ def _lay_out(spark, benchmark: Benchmark, doc_counts: np.ndarray, documents: int
     benchmark.piece_item = np.array(owner)
 
 
-def _matches(words: np.ndarray, benchmark: Benchmark, coordinates: np.ndarray, least_cover: float,
-             verbatim: float, paraphrase: float, answer_words: int):
+def _matches(words: np.ndarray, benchmark: Benchmark, coordinates: np.ndarray, least_cover: float, rule: dict):
     """(item, cosine, common share, answer found) for the items that a document contains."""
     known = np.flatnonzero(words >= 0)
     if not len(known):
@@ -181,22 +215,21 @@ def _matches(words: np.ndarray, benchmark: Benchmark, coordinates: np.ndarray, l
             i = int(benchmark.piece_item[piece])
             item, start = benchmark.words[i], (int(rows[row]) - PASSAGE_BLOCKS + 1) * BLOCK_WORDS
             passage = words[max(0, start - len(item)):start + PASSAGE_BLOCKS * BLOCK_WORDS + len(item)]
-            share = common_subsequence(item, passage) / len(item)
-            answer = item[-answer_words:].tobytes() in passage.tobytes()
-            found = (share, answer, float(covers[row, piece] * benchmark.lengths[piece] / lengths[rows[row]]))
-            if (share >= verbatim or share >= paraphrase and answer) and found > best.get(i, ()):
-                best[i] = found
+            if match := closest_match(item, passage, **rule):
+                found = (*match, float(covers[row, piece] * benchmark.lengths[piece] / lengths[rows[row]]))
+                best[i] = max(best.get(i, found), found)
     for i, (share, answer, cosine) in best.items():
         yield benchmark.items[i], cosine, share, answer
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rank: int = 256, least_cover: float = 0.5,
-                      verbatim: float = 0.9, paraphrase: float = 0.6, answer_words: int = 5) -> DataFrame:
+                      verbatim: float = 0.9, paraphrase: float = 0.6, answer_words: int = 5, stretch: float = 1.5) -> DataFrame:
     """(doc_id, item_id, cosine, common, answer) for each document and the items it contains.
 
     ``common`` is the share of the item's words in its longest common
-    subsequence with the passage.  A match has at least ``verbatim`` of them, or
-    ``paraphrase`` of them and the item's last ``answer_words`` words in a row.
+    subsequence with a stretch of the text about ``stretch`` times as long as the
+    item.  A match has at least ``verbatim`` of them, or the item's last
+    ``answer_words`` words in a row and ``paraphrase`` of the words before them.
     Case and punctuation do not count.  With more pieces of items than ``rank``
     axes, the search has more candidates to check, not fewer matches.
 
@@ -210,6 +243,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rank: int = 256, le
         return spark.createDataFrame([], schema)
     numbers = materialize(_word_numbers(docs, spark.sparkContext.broadcast(items)))
     _lay_out(spark, items, _document_counts(numbers, len(items.vocabulary)), numbers.count(), rank)
+    rule = {"verbatim": verbatim, "paraphrase": paraphrase, "answer_words": answer_words, "stretch": stretch}
     shared = spark.sparkContext.broadcast(items)  # within the size that read_benchmark allows
 
     def search(batches):
@@ -217,8 +251,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rank: int = 256, le
         coordinates = known.axes * known.weights[:, None].astype(np.float32)
         for batch in batches:
             rows = [(doc_id, *match) for doc_id, data in zip(batch.doc_id, batch.words)
-                    for match in _matches(np.frombuffer(data, np.int32), known, coordinates, least_cover,
-                                          verbatim, paraphrase, answer_words)]
+                    for match in _matches(np.frombuffer(data, np.int32), known, coordinates, least_cover, rule)]
             yield pd.DataFrame(rows, columns=["doc_id", "item_id", "cosine", "common", "answer"])
 
     return numbers.mapInPandas(search, schema)

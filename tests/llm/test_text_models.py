@@ -95,6 +95,26 @@ def test_copied_and_paraphrased_items_are_found(spark):
     assert decontamination.benchmark_matches(no_documents(spark), benchmark).count() == 0
 
 
+def test_scattered_and_partly_copied_words_are_no_match(spark):
+    rng = random.Random(5)
+    short = "what is the name of the city"
+    scattered = " ".join(f"{w} {prose(rng, 4)}" for w in short.split())
+    long_item = prose(rng, 20)
+    docs = spark.createDataFrame([
+        (1, scattered), (2, f"{prose(rng, 9)} What is the name of the city? {prose(rng, 9)}"), (3, "the name of the city is old"),
+        (4, " ".join(long_item.split()[-5:]) + " " + prose(rng, 80)), (5, long_item)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, short), (2, long_item)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.benchmark_matches(docs, benchmark).collect()}
+    assert got == {(2, 1), (5, 2)}
+
+
+def test_closest_match_compares_whole_words():
+    rule = {"verbatim": 0.9, "paraphrase": 0.6, "answer_words": 1, "stretch": 1.5}
+    item = np.array([7, 8, 9, 1], np.int32)  # the bytes of 1 also stand across the border of 256 and 0
+    assert decontamination.closest_match(item, np.array([7, 8, 9, 256, 0], np.int32), **rule) is None
+    assert decontamination.closest_match(item, np.array([7, 8, 5, 1], np.int32), **rule) == (0.75, True)
+
+
 PATTERNS = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
 
