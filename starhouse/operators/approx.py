@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from starhouse.functions.text import default_blank
 DISTINCT_RSD = 0.01
 # percentile_approx accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
+# Customers a frequent-items sketch tracks: counts err by at most 3.5 / 10,000 of all lines.
+TRACKED_CUSTOMERS = 10_000
 
 
 def approx_distinct_customers(extract: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -41,17 +45,17 @@ def approx_line_sales_quantiles(staging: DataFrame, accuracy: int = QUANTILE_ACC
                       F.col("_q")[1].cast("double").alias("p90"), F.col("_q")[2].cast("double").alias("p99"))
 
 
-def heavy_customers(extract: DataFrame, share: float = 0.01) -> DataFrame:
-    """Customers holding at least ``share`` of a month's extract lines.
+def heavy_customers(extract: DataFrame, share: float = 0.01, tracked: int = TRACKED_CUSTOMERS) -> DataFrame:
+    """Customers holding at least ``share`` of a month's extract lines, with about how many.
 
-    Counts are combined per task before the shuffle, so each task keeps one
-    counter per customer it has seen and a hot customer costs one row per
-    task; the reported counts are exact (within any stated error).
+    Each task keeps a frequent-items sketch per month, so memory does not grow
+    with the number of customers.  A count is never too low, and too high by at
+    most 3.5 / ``tracked`` of the month's lines; a customer that much below
+    ``share`` may be listed.
     """
-    month = F.trunc("load_date", "month")
-    lines = extract.select(month.alias("month"), "customerid")
-    totals = lines.groupBy("month").agg(F.count(F.lit(1)).alias("_n"))
-    counts = (lines.where(F.col("customerid").isNotNull() & (F.col("customerid") != ""))
-              .groupBy("month", "customerid").agg(F.count(F.lit(1)).alias("_c")))
-    heavy = counts.join(totals, "month").where(F.col("_c") >= F.col("_n") * share)
-    return heavy.select("month", "customerid", F.col("_c").cast("double").alias("lines_est"))
+    most = math.ceil(1.1 / share) + 2  # how many can reach the share, errors, NULL and blanks included
+    months = extract.groupBy(F.trunc("load_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("_n"), F.expr(f"approx_top_k(customerid, {most}, {max(tracked, most)})").alias("_top"))
+    top = months.select("month", "_n", F.explode("_top").alias("_c")).select("month", "_n", "_c.*")
+    return top.where((F.col("item") != "") & (F.col("count") >= F.col("_n") * share)).select(
+        "month", F.col("item").alias("customerid"), F.col("count").cast("double").alias("lines_est"))

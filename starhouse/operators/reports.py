@@ -15,7 +15,7 @@ from starhouse.schemas import TOTAL_MONEY
 TOP_K_BUCKETS = 64
 
 
-def money_sum(c: str = "sales") -> Column:
+def money_sum(c: str | Column = "sales") -> Column:
     """Sum of money, NULLs skipped, 0 when there is nothing to add."""
     return F.coalesce(F.sum(c), F.lit(0)).cast(TOTAL_MONEY)
 
@@ -201,51 +201,51 @@ def duplicate_staging_lines(staging: DataFrame, columns: list) -> DataFrame:
 
 def fact_reconcile(staging: DataFrame, fact: DataFrame) -> DataFrame:
     """Per load date: staging lines and sales against fact lines, distinct
-    keys and sales, plus staged lines with no fact row."""
-    stage = staging.select("sales_sk", "load_date", "sales")
-    stage_totals = stage.groupBy("load_date").agg(
-        F.count(F.lit(1)).alias("staging_rows"), money_sum().alias("staging_sales"))
-    fact_keys = fact.groupBy("sales_sk").agg(F.count(F.lit(1)).alias("_n"),
-                                             F.sum("sales").alias("_s"))
-    # a staged key held by several staging rows: each fact row belongs to one date
-    sk_day = stage.groupBy("sales_sk").agg(F.min("load_date").alias("load_date"))
-    facts = fact_keys.join(sk_day, "sales_sk", "left")
-    fact_totals = facts.groupBy("load_date").agg(
-        F.sum("_n").cast("long").alias("fact_rows"), F.count(F.lit(1)).alias("fact_keys"),
-        F.coalesce(F.sum("_s"), F.lit(0)).cast(TOTAL_MONEY).alias("fact_sales"))
-    missing = (stage.join(fact_keys.select("sales_sk"), "sales_sk", "left_anti")
-               .groupBy("load_date").agg(F.count(F.lit(1)).alias("missing")))
-    st = stage_totals.withColumnRenamed("load_date", "_st_day")
-    ft = fact_totals.withColumnRenamed("load_date", "_ft_day")
-    out = (st.join(ft, st["_st_day"].eqNullSafe(ft["_ft_day"]), "full")
-           .select(F.coalesce("_st_day", "_ft_day").alias("load_date"),
-                   "staging_rows", "staging_sales", "fact_rows", "fact_keys", "fact_sales"))
-    ms = missing.withColumnRenamed("load_date", "_ms_day")
-    out = out.join(ms, out["load_date"].eqNullSafe(ms["_ms_day"]), "left").drop("_ms_day")
-    return out.select(
-        "load_date",
-        F.coalesce("staging_rows", F.lit(0)).cast("long").alias("staging_rows"),
-        F.coalesce("staging_sales", F.lit(0)).cast(TOTAL_MONEY).alias("staging_sales"),
-        F.coalesce("fact_rows", F.lit(0)).cast("long").alias("fact_rows"),
-        F.coalesce("fact_keys", F.lit(0)).cast("long").alias("fact_keys"),
-        F.coalesce("fact_sales", F.lit(0)).cast(TOTAL_MONEY).alias("fact_sales"),
-        F.coalesce("missing", F.lit(0)).cast("long").alias("missing"))
+    keys and sales, plus staged lines with no fact row.
 
+    Both tables are shuffled once, by line key.  Facts of a key that several
+    staging rows hold belong to the earliest of them.
+    """
+    earliest = F.row_number().over(Window.partitionBy("sales_sk").orderBy(F.asc_nulls_last("load_date"))) == 1
+    stage = staging.select("sales_sk", "load_date", F.col("sales").alias("_staged"), F.lit(1).alias("_line"), earliest.alias("_first"))
+    keys = fact.groupBy("sales_sk").agg(F.count(F.lit(1)).alias("_n"), F.sum("sales").alias("_sales"))
+    lines = stage.join(keys, "sales_sk", "full")
+    owner = F.coalesce("_first", F.lit(True))  # a fact without a staging row has no load date
+    return lines.groupBy("load_date").agg(
+        F.count("_line").alias("staging_rows"), money_sum("_staged").alias("staging_sales"),
+        F.coalesce(F.sum(F.when(owner, F.col("_n"))), F.lit(0)).alias("fact_rows"),
+        F.count(F.when(owner, F.col("_n"))).alias("fact_keys"),
+        money_sum(F.when(owner, F.col("_sales"))).alias("fact_sales"),
+        F.count_if(F.col("_line").isNotNull() & F.col("_n").isNull()).alias("missing"))
 
-def sales_by_month_country_status(fact: DataFrame, dim_customers: DataFrame, dim_status: DataFrame) -> DataFrame:
-    """Sales, quantity and lines per order month, customer country and status.
 
-    Facts are summed per month and key before the lookups, so hot customers
-    do not weigh on the joins.  A missing key or dimension row gives NULL.
+def sums_by_key(fact: DataFrame, *by: str) -> DataFrame:
+    """Sales, quantity and lines per order month, customer key and status key, and per ``by``."""
+    return fact.groupBy(*by, (F.col("order_date_fk") / 100).cast("int").alias("order_month"), "customer_fk", "status_fk").agg(
+        F.sum("sales").cast(TOTAL_MONEY).alias("sales"), F.sum("quantity_ordered").alias("quantity"), F.count(F.lit(1)).alias("lines"))
+
+
+def sums_by_name(sums: DataFrame, dim_customers: DataFrame, dim_status: DataFrame) -> DataFrame:
+    """The sums of ``sums_by_key`` added up per order month, customer country and status.
+
+    A missing key or dimension row gives NULL.
     """
-    sums = fact.groupBy((F.col("order_date_fk") / 100).cast("int").alias("_month"), "customer_fk", "status_fk").agg(
-        F.sum("sales").alias("_sales"), F.sum("quantity_ordered").alias("_quantity"), F.count(F.lit(1)).alias("_lines"))
     countries = dim_customers.select(F.col("customer_pk").alias("customer_fk"), F.rtrim("country").alias("country"))
     statuses = dim_status.select(F.col("status_pk").alias("status_fk"), F.rtrim("status").alias("status"))
     named = sums.join(countries, "customer_fk", "left").join(statuses, "status_fk", "left")
-    return named.groupBy((F.col("_month") / 100).cast("int").alias("year"), (F.col("_month") % 100).alias("month"), "country", "status").agg(
-        F.coalesce(F.sum("_sales"), F.lit(0)).cast(TOTAL_MONEY).alias("sales"),
-        F.coalesce(F.sum("_quantity"), F.lit(0)).alias("quantity"), F.sum("_lines").alias("lines"))
+    month = F.col("order_month")
+    return named.groupBy((month / 100).cast("int").alias("year"), (month % 100).alias("month"), "country", "status").agg(
+        F.coalesce(F.sum("sales"), F.lit(0)).cast(TOTAL_MONEY).alias("sales"),
+        F.coalesce(F.sum("quantity"), F.lit(0)).alias("quantity"), F.sum("lines").alias("lines"))
+
+
+def sales_by_month_country_status(fact: DataFrame, dim_customers: DataFrame, dim_status: DataFrame) -> DataFrame:
+    """Sales, quantity and lines per order month, customer country and status.
+
+    Facts are summed per month and key before the lookups, so hot customers
+    do not weigh on the joins.
+    """
+    return sums_by_name(sums_by_key(fact), dim_customers, dim_status)
 
 
 def versions_per_day(history: DataFrame, days: DataFrame) -> DataFrame:
