@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,6 +11,7 @@ from pyspark.sql import types as T
 from starhouse.functions.convert import convert
 from starhouse.operators import extract
 from starhouse.schemas import EXTRACT_SCHEMA, STAGING_SCHEMA, TOTAL_MONEY
+from starhouse.session import list_folder, path_exists
 from starhouse.streaming.ledger import Ledger
 
 LINE_COLUMNS = extract.LINE_COLUMNS
@@ -171,13 +174,25 @@ CONTENT_COLUMNS = [c for c in LINE_COLUMNS if c != "received_at"]
 ARRIVAL_SCHEMA = T.StructType([T.StructField("content", T.StringType()), T.StructField("received_at", T.TimestampNTZType())])
 
 
+def recent_arrivals(ledger: Ledger, since: dt.datetime | None) -> DataFrame:
+    """The digests received on the day of ``since`` or later; older days are not even listed."""
+    spark, root = ledger.spark, f"{ledger.root}/tables/arrivals"
+    names = list_folder(spark, root) if since and path_exists(spark, root) else []
+    days = [name for name in names if name.startswith("received_on=") and f"received_on={since.date()}" <= name < "received_on=_"]
+    if not days:
+        return spark.createDataFrame([], ARRIVAL_SCHEMA)
+    schema = T.StructType([*ARRIVAL_SCHEMA, T.StructField("received_on", T.DateType()), T.StructField("attempt", T.StringType())])
+    rows = spark.read.schema(schema).option("basePath", root).parquet(*[f"{root}/{name}" for name in days])
+    return rows.where(F.col("attempt").isin(*ledger.committed().values())).select(*ARRIVAL_SCHEMA.names)
+
+
 def dedup_batches(root: str, memory_days: int = 10):
     """foreachBatch function: keep the lines of which no copy (all columns but
     ``received_at`` equal) was received at most ``memory_days`` earlier.
 
     A line is known by a digest of its content.  Within a batch the copy before
-    it is looked up in order of receipt; earlier batches are asked for the
-    digests received in the days before the batch's oldest line.  Lines that
+    it is looked up in order of receipt.  Digests are stored by day of receipt, and
+    only the days since ``memory_days`` before the batch's oldest line are read.  Lines that
     arrive out of order are judged by their own time of receipt.
     """
     memory = F.expr(f"interval {int(memory_days)} days")
@@ -194,14 +209,15 @@ def dedup_batches(root: str, memory_days: int = 10):
         before = F.lag("received_at").over(Window.partitionBy("content").orderBy("received_at"))
         lines_once = lines.withColumn("_before", before).where(
             F.col("_before").isNull() | (F.col("_before") < F.col("received_at") - memory))
-        earlier = (ledger.read("arrivals", ARRIVAL_SCHEMA).where(F.col("received_at") >= F.lit(oldest).cast("timestamp_ntz") - memory)
+        earlier = (recent_arrivals(ledger, oldest and oldest - dt.timedelta(days=memory_days))
                    .select(F.col("content").alias("_content"), F.col("received_at").alias("_at")))
         copy = ((F.col("content") == F.col("_content")) & (F.col("_at") <= F.col("received_at"))
                 & (F.col("_at") >= F.col("received_at") - memory))
         kept = lines_once.join(earlier, copy, "left_anti").select(*LINE_COLUMNS)
         kept.write.mode("errorifexists").parquet(ledger.path("kept", attempt))
-        (lines.select("content", "received_at").distinct().write.mode("errorifexists")
-         .parquet(ledger.path("arrivals", attempt)))
+        arrivals = lines.select("content", "received_at").distinct()
+        (arrivals.withColumns({"received_on": F.to_date("received_at"), "attempt": F.lit(attempt)})
+         .write.mode("append").partitionBy("received_on", "attempt").parquet(f"{ledger.root}/tables/arrivals"))
         ledger.commit(batch_id, attempt)
 
     return process

@@ -107,6 +107,9 @@ def test_dedup_stream_equals_brute_force(spark):
     want = sorted(tuple(r) for r in brute_force_dedup(all_rows(spark, rows)).collect())
     assert got == want
     assert [r[3] for r in got if r[0] == "a.csv"] == [T(2024, 1, 1), T(2024, 1, 29)]
+    recent = xs.recent_arrivals(xs.Ledger(spark, f"{base}/out"), T(2024, 1, 18, 7))
+    assert {r.received_at for r in recent.collect()} == {T(2024, 1, 18), T(2024, 1, 29), T(2024, 1, 28, 1)}
+    assert not any("received_on=2024-01-0" in name for name in recent.inputFiles())
 
 
 def test_a_late_line_that_copies_nothing_is_kept(spark):
