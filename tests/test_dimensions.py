@@ -1,6 +1,7 @@
 """Type 2 history: the worked two-day product case and merge laws."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -172,3 +173,13 @@ def test_literal_load_ignores_trailing_blanks_of_a_stored_code(spark):
     stored = stored.withColumn("product_code", F.lit("A  "))
     after, _ = dimensions.load_literal(stored, staging(spark, DAY2, [("A", "95.00")]), PRODUCTS, DAY2)
     assert [r.is_current for r in after.orderBy("product_pk").collect()] == [False, True]
+
+
+def test_merge_broadcasts_no_table_that_grows_with_the_lines(spark):
+    stored = spark.createDataFrame([], DIM_PRODUCTS_SCHEMA)
+    result = scd2.merge(stored, staging(spark, DAY1, [("A", "1.00")]), PRODUCTS)
+    for df in (result.dimension, result.members):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        # only the row counts per partition, from which new keys are numbered
+        assert set(re.findall(r"BroadcastHashJoin \[(\w+)#", plan)) <= {"_part"}
+        assert "SortMergeJoin" in plan
