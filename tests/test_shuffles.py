@@ -16,3 +16,9 @@ def test_copied_lines_shuffles_no_texts(spark):
     lines = spark.read.parquet(f"{SMALL}/sales_extract.parquet")
     keys = re.findall(r"hashpartitioning\((.*)\)", plan_of(extract.copied_lines(lines)))
     assert keys and not any("customername" in k for k in keys)
+
+
+def test_dedupe_counts_lines_after_their_shuffle_only(spark):
+    plan = plan_of(extract.dedupe(spark.read.parquet(f"{SMALL}/sales_extract.parquet")))
+    assert plan.count("Exchange") == 1
+    assert "Aggregate" not in plan.split("Exchange")[1]
