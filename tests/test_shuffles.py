@@ -2,7 +2,10 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from starhouse.operators import extract
+from starhouse.session import checkpoint_dir, list_folder
 from tests.conftest import tables
 
 SMALL = tables("sf0.001")
@@ -22,3 +25,13 @@ def test_dedupe_counts_lines_after_their_shuffle_only(spark):
     plan = plan_of(extract.dedupe(spark.read.parquet(f"{SMALL}/sales_extract.parquet")))
     assert plan.count("Exchange") == 1
     assert "Aggregate" not in plan.split("Exchange")[1]
+
+
+def test_staging_stores_lines_once_and_numbers_the_valid_ones_without_gaps(spark):
+    folder = f"{checkpoint_dir(spark)}/starhouse-tables"
+    spark.range(1).write.mode("overwrite").parquet(f"{folder}/made-for-the-test")
+    before = len(list_folder(spark, folder))
+    staged, quarantine = extract.stage(spark.read.parquet(f"{SMALL}/sales_extract.parquet"), 10)
+    assert len(list_folder(spark, folder)) == before + 1
+    n, low, high, keys = staged.agg(F.count("*"), F.min("sales_sk"), F.max("sales_sk"), F.countDistinct("sales_sk")).first()
+    assert (low, high, keys) == (11, 10 + n, n) and quarantine.count() > 0
