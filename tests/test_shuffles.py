@@ -1,11 +1,14 @@
 """Jobs over all extract lines shuffle and store them no more often than they must."""
 
 import re
+import tempfile
 
 from pyspark.sql import functions as F
 
-from starhouse.operators import extract
+from starhouse.operators import extract, facts
+from starhouse.schemas import STAGING_SCHEMA
 from starhouse.session import checkpoint_dir, list_folder
+from starhouse.sources import zones
 from tests.conftest import tables
 
 SMALL = tables("sf0.001")
@@ -35,3 +38,17 @@ def test_staging_stores_lines_once_and_numbers_the_valid_ones_without_gaps(spark
     assert len(list_folder(spark, folder)) == before + 1
     n, low, high, keys = staged.agg(F.count("*"), F.min("sales_sk"), F.max("sales_sk"), F.countDistinct("sales_sk")).first()
     assert (low, high, keys) == (11, 10 + n, n) and quarantine.count() > 0
+
+
+def test_fact_lookups_shuffle_no_texts(spark):
+    lines = spark.createDataFrame([], STAGING_SCHEMA)
+    statuses = spark.createDataFrame([], "status_pk long, status string")
+    plan = plan_of(facts.facts_from_members(lines, lines.withColumn("product_pk", F.lit(1)), lines.withColumn("customer_pk", F.lit(1)), statuses))
+    assert "product_fk" in plan and not re.search(r"hashpartitioning\([^)]*(product_line|customer_name)", plan)
+
+
+def test_landed_files_are_compressed(spark):
+    path = tempfile.mkdtemp(prefix="raw-") + "/raw"
+    zones.write_raw(spark.read.parquet(f"{SMALL}/sales_extract.parquet").limit(5), path)
+    names = [name for day in list_folder(spark, path) if day.startswith("load_date=") for name in list_folder(spark, f"{path}/{day}")]
+    assert names and all(name.endswith(".csv.gz") for name in names)
