@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starhouse.operators import reports
+from starhouse.operators.keys import sorted_side
 from starhouse.plans import loads
 from starhouse.plans.deliveries import LoadedTables
 from starhouse.schemas import TOTAL_MONEY
@@ -35,7 +36,7 @@ def _sums_at_start(store: Store) -> DataFrame:
     if START not in store.committed(START_ZONE):
         days = store.base("staging_sales").select("sales_sk", "load_date")
         run = store.new_run()
-        zones.write_parquet(reports.sums_by_key(store.base("fact_sales").join(days, "sales_sk", "left"), "load_date")
+        zones.write_parquet(reports.sums_by_key(store.base("fact_sales").join(sorted_side(days), "sales_sk", "left"), "load_date")
                             .select(*SUMS_SCHEMA.names), store.path(run, "sales_sums"))
         store.commit(START_ZONE, START, run)
     run, _ = store.committed(START_ZONE)[START]
