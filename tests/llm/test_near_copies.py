@@ -153,6 +153,14 @@ def test_line_groups_equal_brute_force(spark, block_chars):
     assert len(got & set(range(120))) == 1
 
 
+def test_lines_are_signed_where_they_are_read(spark):
+    lines = fuzzy_lines.document_lines(spark.createDataFrame([row(i, "the same line\nanother line") for i in range(40)],
+                                                             odd_documents(spark).schema).coalesce(1))
+    signed = fuzzy_lines.signed_lines(lines.select("id", "line"), 9)
+    assert "Exchange" not in signed._jdf.queryExecution().executedPlan().toString()
+    assert signed.count() == signed.distinct().count() == 2 * 9
+
+
 def test_a_document_column_named_like_a_result(spark):
     docs = odd_documents(spark).withColumnRenamed("component", "removed")
     left = fuzzy_lines.without_fuzzy_lines(docs)
