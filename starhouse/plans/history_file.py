@@ -35,11 +35,11 @@ def load_history_file(spark: SparkSession, tables_dir: str, path: str, day=None,
                            F.lit(None).cast("timestamp_ntz").alias("received_at"), *record_fields(F.col("record")))
     valid, quarantine = extract.split_valid(lines, once=False)
 
-    # one row per file
+    # one row per file; all lines may belong to one, so they must not be shuffled by it
     before = F.sum("records").over(Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1))
     files = valid.groupBy("file_name").agg(F.max("line_no").alias("records")).select("file_name", F.coalesce(before, F.lit(0)).alias("before"))
     key = F.lit(max_value(store.base("staging_sales"), "sales_sk")) + F.col("before") + F.col("line_no")
-    staged = zones.write_parquet(valid.join(files, "file_name").select(key.alias("sales_sk"), "load_date", *STAGING_FIELDS),
+    staged = zones.write_parquet(valid.join(F.broadcast(files), "file_name").select(key.alias("sales_sk"), "load_date", *STAGING_FIELDS),
                                  store.path(run, "staging_sales"))
     zones.write_parquet(quarantine.drop("received_at"), store.path(run, "quarantine"))
     store.commit("history", day, run)

@@ -52,7 +52,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     # a block's first lines may belong to the last record that started before it
     records = placed.groupBy("file_path", "block").agg(F.max("nth").alias("n"))
     first = records.select("file_path", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first"))
-    placed = placed.join(first, ["file_path", "block"]).withColumn("record_no", F.col("first") + F.col("nth"))
+    placed = placed.join(F.broadcast(first), ["file_path", "block"]).withColumn("record_no", F.col("first") + F.col("nth"))
 
     parts = F.sort_array(F.collect_list(F.struct("block", "seq", "value")))
     joined = (placed.where("not whole").groupBy("file_path", "record_no").agg(parts.alias("parts"))

@@ -66,3 +66,14 @@ def test_history_is_staged_and_failing_records_are_kept_apart(spark, tmp_path, s
     assert {(r.customer_name, str(r.sales), r.ship_date, r.status) for r in got} == {('Toys\nLtd, "Ulm"', "3.00", None, "Shipped")}
     failed = spark.read.parquet(f"{root}/runs/*/quarantine").collect()
     assert sorted((r.line_no, r.field) for r in failed) == [(3, "status"), (4, "status"), (6, "orderdate")]
+
+
+def test_finished_records_are_not_shuffled_again(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('a,b\n1,"x\ny"\n2,z\n')
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the file were large
+    try:
+        plan = read_records(spark, str(tmp_path / "a.csv"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
