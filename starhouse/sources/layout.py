@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 # over several tasks (salted); its rows stay together in a few files.
 HOT_KEY_FACTOR = 1.0
 
+# Every task writes a file per partition value, so tasks with few rows would
+# leave very many small files; one with this many still sorts them in memory.
+MIN_ROWS_PER_TASK = 500_000
+
 
 def distribute(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
     """Hash-distribute rows by ``key`` with hot keys salted.
@@ -19,8 +23,8 @@ def distribute(df: DataFrame, key: str, partitions: int | None = None) -> DataFr
     all other keys keep every row in one partition.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     total = df.count()
+    n = partitions or max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // MIN_ROWS_PER_TASK)))
     share = max(1, int(total / n * HOT_KEY_FACTOR))
     hot = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > share)
            .select(F.col(key).alias("_hot_key"), F.ceil(F.col("_rows") / share).cast("int").alias("_spread")))

@@ -66,3 +66,8 @@ def test_table_layout_keeps_the_multiset_of_rows(spark):
     spread = per_customer.where(F.col("rows") > share).collect()
     assert all(r.tasks <= -(-r.rows // int(share)) for r in spread)
     assert set(STAGING_FIELDS) <= set(out.columns)
+
+
+def test_table_layout_leaves_no_more_files_than_its_rows_need(spark):
+    out = warehouse.table_layout(spark, SMALL, warehouse_dir=tempfile.mkdtemp(prefix="wh-", dir="/tmp"))
+    assert len(out.inputFiles()) == out.select("load_date").distinct().count()
