@@ -6,7 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from starhouse.operators import extract, facts
-from starhouse.schemas import STAGING_SCHEMA
+from starhouse.schemas import STAGING_SCHEMA, TABLE_SCHEMAS
 from starhouse.session import checkpoint_dir, list_folder
 from starhouse.sources import zones
 from tests.conftest import tables
@@ -47,6 +47,23 @@ def test_fact_lookups_shuffle_no_texts(spark):
     assert "product_fk" in plan and not re.search(r"hashpartitioning\([^)]*(product_line|customer_name)", plan)
 
 
+def test_fact_builds_shuffle_no_texts(spark):
+    lines = spark.createDataFrame([], STAGING_SCHEMA)
+    dims = [spark.createDataFrame([], TABLE_SCHEMAS[name]) for name in ("dim_products", "dim_customers", "dim_status")]
+    plan = plan_of(facts.build_facts(lines, *dims))
+    assert "product_fk" in plan and not re.search(r"hashpartitioning\([^)]*(product_line|customer_name)", plan)
+
+
+def test_lines_of_one_day_are_landed_where_they_are_read(spark):
+    path = tempfile.mkdtemp(prefix="raw-") + "/raw"
+    lines = spark.read.parquet(f"{SMALL}/sales_extract.parquet").repartition(3)
+    zones.write_raw(lines, path, "2024-05-06")
+    assert sum(name.endswith(".csv.gz") for name in list_folder(spark, f"{path}/load_date=2024-05-06")) == 3
+    back = zones.read_raw(spark, path)
+    want = lines.withColumn("load_date", F.lit("2024-05-06").cast("date")).select(*back.columns)
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+
+
 def test_landed_files_are_compressed(spark):
     path = tempfile.mkdtemp(prefix="raw-") + "/raw"
     zones.write_raw(spark.read.parquet(f"{SMALL}/sales_extract.parquet").limit(5), path)
