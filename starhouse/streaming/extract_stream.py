@@ -10,8 +10,10 @@ from pyspark.sql import types as T
 
 from starhouse.functions.convert import convert
 from starhouse.operators import extract
+from starhouse.operators.keys import broadcast_if_small, sorted_side
 from starhouse.schemas import EXTRACT_SCHEMA, STAGING_SCHEMA, TOTAL_MONEY
 from starhouse.session import list_folder, path_exists
+from starhouse.sources.scratch import materialize
 from starhouse.streaming.ledger import Ledger
 
 LINE_COLUMNS = extract.LINE_COLUMNS
@@ -31,7 +33,47 @@ def read_arrivals(spark: SparkSession, source_dir: str, files_per_batch: int = 1
             .option("latestFirst", "false").parquet(source_dir))
 
 
-def _unseen(batch: DataFrame, seen: DataFrame) -> DataFrame:
+DIGEST = ["digest_a", "digest_b"]
+DIGEST_FIELDS = [T.StructField(c, T.LongType()) for c in DIGEST]
+SEEN_SCHEMA = T.StructType([*DIGEST_FIELDS, T.StructField("load_date", T.DateType()), T.StructField("received_at", T.TimestampNTZType())])
+#: Digests of repeated lines are broadcast up to this number.
+FEW_REPEATS = 500_000
+
+
+def _with_digest(batch: DataFrame, columns: list) -> DataFrame:
+    """The lines with 128 bits that stand for the values of ``columns``."""
+    values = [v for c in columns for v in (F.col(c), F.col(c).isNull())]
+    return batch.select(*LINE_COLUMNS, F.xxhash64(*values).alias("digest_a"), F.xxhash64(F.lit(1), *values).alias("digest_b"))
+
+
+def _split_repeated(lines: DataFrame, own: DataFrame, earlier: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(lines whose digest occurs once, the other ones)`` among the digests of the batch, ``own``, and the ``earlier`` ones.
+
+    Only digests are shuffled to tell them, as most lines are delivered once.
+    """
+    both = own.select(*DIGEST, F.lit(1).alias("own")).unionByName(earlier.select(*DIGEST, F.lit(0).alias("own")))
+    repeated = both.groupBy(*DIGEST).agg(F.count(F.lit(1)).alias("n"), F.max("own").alias("own")).where("n > 1 and own = 1")
+    repeated = broadcast_if_small(materialize(repeated.select(*DIGEST)), FEW_REPEATS)
+    return lines.join(repeated, DIGEST, "left_anti"), lines.join(repeated, DIGEST, "left_semi")
+
+
+def _unseen(batch: DataFrame, ledger: Ledger, attempt: str) -> DataFrame:
+    """Lines of the batch (each distinct line once) not seen in earlier batches; stores their digests for later ones.
+
+    Only load dates present in the batch are compared, so the scan of the
+    seen digests is pruned to those partitions.
+    """
+    lines = _with_digest(batch, LINE_COLUMNS)
+    path = ledger.path("seen", attempt)
+    lines.select(*SEEN_SCHEMA.names).write.mode("errorifexists").partitionBy("load_date").parquet(path)
+    own = ledger.spark.read.schema(SEEN_SCHEMA).parquet(path)
+    days = [r[0] for r in own.select("load_date").distinct().collect()]
+    earlier = ledger.read("seen", SEEN_SCHEMA).where(F.col("load_date").isin(*days)).select(*DIGEST)
+    single, repeated = _split_repeated(lines, own, earlier)
+    return single.unionByName(repeated.distinct().join(sorted_side(earlier), DIGEST, "left_anti")).select(*LINE_COLUMNS)
+
+
+def _unseen_texts(batch: DataFrame, seen: DataFrame) -> DataFrame:
     """Lines of the batch (each distinct line once) not seen in earlier batches.
 
     Only load dates present in the batch are compared, so the scan of the
@@ -62,16 +104,12 @@ def stage_batches(root: str):
         ledger = Ledger(spark, root)
         if batch_id in ledger.committed():
             return
-        seen = ledger.read("lines", EXTRACT_SCHEMA)
-        new = _unseen(batch, seen)
         attempt = ledger.new_attempt(batch_id)
-        new.write.mode("errorifexists").partitionBy("load_date").parquet(ledger.path("lines", attempt))
-        new = spark.read.schema(EXTRACT_SCHEMA).parquet(ledger.path("lines", attempt)).select(*LINE_COLUMNS)
         first_key = ledger.read("staging_sales", STAGED_SCHEMA).agg(
             F.coalesce(F.max("sales_sk"), F.lit(0))).first()[0]
-        staged, quarantine = extract.stage(new, first_key)
-        staged.write.mode("errorifexists").partitionBy("load_date").parquet(ledger.path("staging_sales", attempt))
-        quarantine.write.mode("errorifexists").partitionBy("load_date").parquet(ledger.path("quarantine", attempt))
+        staged, quarantine = extract.stage(_unseen(batch, ledger, attempt), first_key)
+        for table, rows in (("staging_sales", staged), ("quarantine", quarantine)):
+            rows.write.mode("errorifexists").option("compression", "zstd").partitionBy("load_date").parquet(ledger.path(table, attempt))
         ledger.commit(batch_id, attempt)
 
     return process
@@ -120,7 +158,7 @@ def totals_batches(root: str, close_after: int = CLOSE_AFTER_DAYS):
         ledger = Ledger(spark, root)
         if batch_id in ledger.committed():
             return
-        new = _unseen(batch, ledger.read("lines", EXTRACT_SCHEMA))
+        new = _unseen_texts(batch, ledger.read("lines", EXTRACT_SCHEMA))
         attempt = ledger.new_attempt(batch_id)
         new.write.mode("errorifexists").partitionBy("load_date").parquet(ledger.path("lines", attempt))
         new = spark.read.schema(EXTRACT_SCHEMA).parquet(ledger.path("lines", attempt)).select(*LINE_COLUMNS)

@@ -47,6 +47,11 @@ def write_files(spark, batches, folder):
         os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
 
 
+def stored_texts(spark, root, table):
+    """The text columns by which a stream remembers lines; those of a folder's name do not count."""
+    return [name for name, kind in spark.read.parquet(f"{root}/tables/{table}").dtypes if kind == "string" and name != "attempt"]
+
+
 def all_rows(spark, batches):
     return spark.createDataFrame([r for b in batches for r in b], EXTRACT_SCHEMA)
 
@@ -68,6 +73,8 @@ def test_stage_stream_equals_batch_staging_across_a_restart(spark):
     keys = xs.staged_rows(spark, root).select("sales_sk")
     assert keys.distinct().count() == keys.count()
     assert sorted(r.field for r in xs.quarantined_rows(spark, root).collect()) == ["quantityordered", "sales"]
+    assert stored_texts(spark, root, "seen") == []
+    assert sorted(os.listdir(f"{root}/tables")) == ["quarantine", "seen", "staging_sales"]
 
 
 def test_daily_totals_count_on_time_rows_once(spark):
