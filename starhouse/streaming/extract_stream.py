@@ -73,21 +73,6 @@ def _unseen(batch: DataFrame, ledger: Ledger, attempt: str) -> DataFrame:
     return single.unionByName(repeated.distinct().join(sorted_side(earlier), DIGEST, "left_anti")).select(*LINE_COLUMNS)
 
 
-def _unseen_texts(batch: DataFrame, seen: DataFrame) -> DataFrame:
-    """Lines of the batch (each distinct line once) not seen in earlier batches.
-
-    Only load dates present in the batch are compared, so the scan of the
-    seen lines is pruned to those partitions.
-    """
-    lines = batch.select(*LINE_COLUMNS).distinct()
-    days = [r[0] for r in lines.select("load_date").distinct().collect()]
-    if not days:
-        return lines
-    earlier = seen.where(F.col("load_date").isin(*days))
-    cond = [lines[c].eqNullSafe(earlier[c]) for c in LINE_COLUMNS]
-    return lines.join(earlier, cond, "left_anti")
-
-
 def _run(stream: DataFrame, process, checkpoint: str, available_now: bool = True):
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -158,10 +143,8 @@ def totals_batches(root: str, close_after: int = CLOSE_AFTER_DAYS):
         ledger = Ledger(spark, root)
         if batch_id in ledger.committed():
             return
-        new = _unseen_texts(batch, ledger.read("lines", EXTRACT_SCHEMA))
         attempt = ledger.new_attempt(batch_id)
-        new.write.mode("errorifexists").partitionBy("load_date").parquet(ledger.path("lines", attempt))
-        new = spark.read.schema(EXTRACT_SCHEMA).parquet(ledger.path("lines", attempt)).select(*LINE_COLUMNS)
+        new = _unseen(batch, ledger, attempt)
         on_time = F.col("received_at") < closes_at(days=close_after)
         sales, sales_ok = convert(F.col("sales"), "sales")
         counted = new.where(on_time).withColumns({"_sales": sales, "_bad": ~sales_ok | sales.isNull()})
@@ -195,7 +178,7 @@ def daily_totals(spark: SparkSession, root: str) -> DataFrame:
 def closed_daily_totals(spark: SparkSession, root: str, close_after: int = CLOSE_AFTER_DAYS) -> DataFrame:
     """Totals of the days already closed: their close lies at or before the
     latest arrival seen, so no later file can change them."""
-    latest = Ledger(spark, root).read("lines", EXTRACT_SCHEMA).agg(F.max("received_at")).first()[0]
+    latest = Ledger(spark, root).read("seen", SEEN_SCHEMA).agg(F.max("received_at")).first()[0]
     totals = daily_totals(spark, root)
     if latest is None:
         return totals.where(F.lit(False))

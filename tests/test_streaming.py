@@ -90,6 +90,8 @@ def test_daily_totals_count_on_time_rows_once(spark):
     assert closed == [D1, D2]
     late = sorted((r.file_name, r.line_no) for r in xs.late_rows(spark, f"{base}/out").collect())
     assert late == [("a.csv", 2), ("c.csv", 2)]
+    assert stored_texts(spark, f"{base}/out", "seen") == []
+    assert sorted(os.listdir(f"{base}/out/tables")) == ["late", "partials", "seen"]
 
 
 def brute_force_dedup(df, days=10):
