@@ -192,11 +192,14 @@ def late_rows(spark: SparkSession, root: str) -> DataFrame:
 # ---- de-duplication -------------------------------------------------------------------
 
 CONTENT_COLUMNS = [c for c in LINE_COLUMNS if c != "received_at"]
-ARRIVAL_SCHEMA = T.StructType([T.StructField("content", T.StringType()), T.StructField("received_at", T.TimestampNTZType())])
+ARRIVAL_SCHEMA = T.StructType([*DIGEST_FIELDS, T.StructField("received_at", T.TimestampNTZType())])
 
 
-def recent_arrivals(ledger: Ledger, since: dt.datetime | None) -> DataFrame:
-    """The digests received on the day of ``since`` or later; older days are not even listed."""
+def recent_arrivals(ledger: Ledger, since: dt.datetime | None, attempt: str | None = None) -> DataFrame:
+    """The digests received on the day of ``since`` or later; older days are not even listed.
+
+    They are those of the committed batches, or of one ``attempt``.
+    """
     spark, root = ledger.spark, f"{ledger.root}/tables/arrivals"
     names = list_folder(spark, root) if since and path_exists(spark, root) else []
     days = [name for name in names if name.startswith("received_on=") and f"received_on={since.date()}" <= name < "received_on=_"]
@@ -204,15 +207,15 @@ def recent_arrivals(ledger: Ledger, since: dt.datetime | None) -> DataFrame:
         return spark.createDataFrame([], ARRIVAL_SCHEMA)
     schema = T.StructType([*ARRIVAL_SCHEMA, T.StructField("received_on", T.DateType()), T.StructField("attempt", T.StringType())])
     rows = spark.read.schema(schema).option("basePath", root).parquet(*[f"{root}/{name}" for name in days])
-    return rows.where(F.col("attempt").isin(*ledger.committed().values())).select(*ARRIVAL_SCHEMA.names)
+    return rows.where(F.col("attempt").isin(*([attempt] if attempt else ledger.committed().values()))).select(*ARRIVAL_SCHEMA.names)
 
 
 def dedup_batches(root: str, memory_days: int = 10):
     """foreachBatch function: keep the lines of which no copy (all columns but
     ``received_at`` equal) was received at most ``memory_days`` earlier.
 
-    A line is known by a digest of its content.  Within a batch the copy before
-    it is looked up in order of receipt.  Digests are stored by day of receipt, and
+    A line is known by a digest of its content.  Lines whose digest repeats, in the
+    batch or the days before it, are looked up in order of receipt.  Digests are stored by day of receipt, and
     only the days since ``memory_days`` before the batch's oldest line are read.  Lines that
     arrive out of order are judged by their own time of receipt.
     """
@@ -224,21 +227,22 @@ def dedup_batches(root: str, memory_days: int = 10):
         if batch_id in ledger.committed():
             return
         attempt = ledger.new_attempt(batch_id)
-        content = F.sha2(F.to_json(F.struct(*CONTENT_COLUMNS), {"ignoreNullFields": "false"}), 256)
-        lines = batch.select(*LINE_COLUMNS, content.alias("content"))
+        lines = _with_digest(batch, CONTENT_COLUMNS)
+        arrivals = f"{ledger.root}/tables/arrivals"
+        (lines.select(*ARRIVAL_SCHEMA.names).withColumns({"received_on": F.to_date("received_at"), "attempt": F.lit(attempt)})
+         .write.mode("append").partitionBy("received_on", "attempt").parquet(arrivals))
         oldest = lines.agg(F.min("received_at")).first()[0]
-        before = F.lag("received_at").over(Window.partitionBy("content").orderBy("received_at"))
-        lines_once = lines.withColumn("_before", before).where(
+        since = oldest and oldest - dt.timedelta(days=memory_days)
+        earlier = recent_arrivals(ledger, since)
+        single, repeated = _split_repeated(lines, recent_arrivals(ledger, oldest, attempt), earlier)
+        before = F.lag("received_at").over(Window.partitionBy(*DIGEST).orderBy("received_at"))
+        lines_once = repeated.withColumn("_before", before).where(
             F.col("_before").isNull() | (F.col("_before") < F.col("received_at") - memory))
-        earlier = (recent_arrivals(ledger, oldest and oldest - dt.timedelta(days=memory_days))
-                   .select(F.col("content").alias("_content"), F.col("received_at").alias("_at")))
-        copy = ((F.col("content") == F.col("_content")) & (F.col("_at") <= F.col("received_at"))
-                & (F.col("_at") >= F.col("received_at") - memory))
-        kept = lines_once.join(earlier, copy, "left_anti").select(*LINE_COLUMNS)
-        kept.write.mode("errorifexists").parquet(ledger.path("kept", attempt))
-        arrivals = lines.select("content", "received_at").distinct()
-        (arrivals.withColumns({"received_on": F.to_date("received_at"), "attempt": F.lit(attempt)})
-         .write.mode("append").partitionBy("received_on", "attempt").parquet(f"{ledger.root}/tables/arrivals"))
+        earlier = earlier.select(*[F.col(c).alias("_" + c) for c in ARRIVAL_SCHEMA.names])
+        copy = ((F.col("digest_a") == F.col("_digest_a")) & (F.col("digest_b") == F.col("_digest_b"))
+                & (F.col("_received_at") <= F.col("received_at")) & (F.col("_received_at") >= F.col("received_at") - memory))
+        kept = single.select(*LINE_COLUMNS).unionByName(lines_once.join(sorted_side(earlier), copy, "left_anti").select(*LINE_COLUMNS))
+        kept.write.mode("errorifexists").option("compression", "zstd").parquet(ledger.path("kept", attempt))
         ledger.commit(batch_id, attempt)
 
     return process

@@ -119,6 +119,7 @@ def test_dedup_stream_equals_brute_force(spark):
     recent = xs.recent_arrivals(xs.Ledger(spark, f"{base}/out"), T(2024, 1, 18, 7))
     assert {r.received_at for r in recent.collect()} == {T(2024, 1, 18), T(2024, 1, 29), T(2024, 1, 28, 1)}
     assert not any("received_on=2024-01-0" in name for name in recent.inputFiles())
+    assert stored_texts(spark, f"{base}/out", "arrivals") == []
 
 
 def test_a_late_line_that_copies_nothing_is_kept(spark):
