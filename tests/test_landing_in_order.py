@@ -5,7 +5,10 @@ import tempfile
 from pyspark.sql import functions as F
 
 from starhouse.operators import extract
+from starhouse.plans import loads
+from starhouse.session import list_folder
 from starhouse.sources import zones
+from starhouse.sources.store import Store
 from tests.conftest import tables
 from tests.test_shuffles import plan_of
 
@@ -28,3 +31,12 @@ def test_lines_landed_in_order_are_staged_alike_without_a_shuffle(spark):
     assert staged.exceptAll(want).count() == 0 and staged.count() == want.count()
     assert quarantine.exceptAll(refused).count() == 0 and quarantine.count() == refused.count() > 0
     assert staged.agg(F.max("sales_sk")).first()[0] == 10 + want.count()
+
+
+def test_member_keys_are_stored_without_a_shuffle_by_day(spark):
+    store = Store(spark, tempfile.mkdtemp(prefix="wh-"), SMALL)
+    day = loads.extract_days(spark, SMALL)[0]
+    loads.load_days(spark, SMALL, [day], store)
+    run, _ = store.committed(loads.ZONE)[day]
+    for table in ("customer_keys", "product_keys"):
+        assert not any(name.startswith("load_date=") for name in list_folder(spark, store.path(run, table)))
